@@ -32,6 +32,7 @@ def build_session(app_name: str = "wattline", master: str | None = None,
         builder = builder.master(master)
     builder = builder.config("spark.sql.session.timeZone", "UTC")
     builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.showConsoleProgress", "false")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
