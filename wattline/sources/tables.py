@@ -14,3 +14,17 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read ``<folder>/<name>.parquet`` as a file stream.
+
+    The file stream source takes a folder or a glob, not a single file; a
+    one-character class in the name makes it a glob that matches exactly
+    the table, whether it is one file or a folder of files.
+    """
+    schema = read_table(spark, folder, name).schema
+    reader = spark.readStream.schema(schema).option("basePath", folder)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(os.path.join(folder, f"{name}.parque[t]"))
