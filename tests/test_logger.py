@@ -158,3 +158,14 @@ def test_repair_upsert(spark, folder):
     for key in want:
         assert got[key][1] == want[key][1], (key, got[key], want[key])
         assert same(got[key][0], want[key][0]), (key, got[key], want[key])
+
+
+def test_stream_csv_ingest_voltages(spark, folder):
+    from wattline.streaming import csv_ingest
+
+    got = {(r.gateway_serial, r.timestamp): tuple(r[v] for v in VOLTAGES)
+           for r in csv_ingest.stream_csv_ingest_job(spark, folder).collect()}
+    want = upsert_reference(folder)
+    assert got.keys() == want.keys()
+    for key in want:
+        assert same(got[key], want[key][0]), (key, got[key], want[key])
