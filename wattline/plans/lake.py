@@ -16,6 +16,8 @@ from ..functions.hashing import content_hash
 from ..functions.timeops import instant_to_wall, utc_date
 from ..operators import alarms, enrich, metrics
 from ..operators.nesting import nest_columns
+from ..session import fresh_dir
+from ..sources import sinks
 from ..sources.tables import read_table
 from . import stored
 from .serving import capacity_table
@@ -264,8 +266,28 @@ def parsed_publish_job(spark: SparkSession, folder: str) -> DataFrame:
     return parsed_publish(lake(spark, folder))
 
 
+def lake_append_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake rows appended batch by batch (one per extraction date) to a new lake, read back."""
+    path = fresh_dir(spark, "lake")
+    sinks.lake_append(sinks.lake_typed(lake(spark, folder)), path)
+    sinks.register_table(spark, "lake_readings_" + path.rsplit("-", 1)[-1], path)
+    return sinks.lake_typed(sinks.read_lake(spark, path))
+
+
+EXPORT_RUN_TIME = dt.datetime(2026, 3, 23, 1, 2, 3, tzinfo=dt.timezone.utc)
+
+
+def csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One week of lake rows exported as CSV into a run-time folder and read back."""
+    rows = sinks.lake_typed(epoch_range(lake(spark, folder), RANGE_LO, RANGE_HI))
+    written = sinks.csv_export(rows, fresh_dir(spark, "csv-export"), EXPORT_RUN_TIME)
+    return sinks.read_csv_export(spark, written, rows)
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns --------------
 
+LAKE_ROWS_SQL = "SELECT * FROM lake_readings"
+
 RANGE_SCAN_SQL = """
 SELECT * FROM lake_readings
 WHERE timestamp >= to_timestamp(1772323200) AND timestamp <= to_timestamp(1772928000)
