@@ -124,7 +124,7 @@ def nest_leaves(leaves: Column, sep: str = "_") -> Column:
 
     keys = F.transform(leaves, lambda e: e["key"])
     values = F.transform(leaves, lambda e: e["value"])
-    return _nest(keys, values)
+    return _nest.asNondeterministic()(keys, values)
 
 
 # ---------------------------------------------------------------------------

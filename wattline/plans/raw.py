@@ -17,7 +17,7 @@ from ..columns import VOLTAGES
 from ..functions.timeops import utc_date
 from ..operators import enrich, nesting
 from ..operators.formats import (FormatSpec, TableSpec, apply_defaults, classify, epoch_to_timestamp,
-                                 map_to_schema)
+                                 map_to_schema, source_keys, with_leaf_values)
 from ..operators.payload import member, object_members
 from ..operators.records import decoded, flat_map, flattened
 from ..sources.tables import read_table
@@ -129,8 +129,12 @@ def checked(msgs: DataFrame) -> DataFrame:
 
 
 def typed_readings(df: DataFrame) -> DataFrame:
-    """Accepted records mapped onto the reading columns, with the UTC date."""
-    cols = map_to_schema(CATALOGUE, F.col("format"), F.col("flat"), READING_COLUMNS)
+    """Accepted records mapped onto the reading columns, with the UTC date.
+
+    Each mapped leaf is parsed once into its own column before typing.
+    """
+    df, value_of, _ = with_leaf_values(df, F.col("flat"), source_keys(CATALOGUE, READING_COLUMNS))
+    cols = map_to_schema(CATALOGUE, F.col("format"), value_of, READING_COLUMNS)
     out = df.select("seq", "format", *(v.alias(k) for k, v in cols.items()))
     return out.withColumn("date", utc_date(F.col("timestamp")))
 
@@ -206,7 +210,8 @@ def map_to_schema_job(spark: SparkSession, folder: str) -> DataFrame:
 def apply_defaults_job(spark: SparkSession, folder: str) -> DataFrame:
     """Defaulted panel columns: used only when their key is absent."""
     df = classified(messages(spark, folder)).where(F.col("format") == PANEL.name)
-    cols = apply_defaults(PANEL, F.col("flat"))
+    df, value_of, present = with_leaf_values(df, F.col("flat"), [k for k, _, _ in PANEL.defaults])
+    cols = apply_defaults(PANEL, value_of, present)
     return df.select("seq", *(cols[c].alias(c) for c in ("device_online", "note", "rssi")))
 
 

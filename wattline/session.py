@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on. They are applied only where the session leaves
 # them unset, so a cluster's own tuning always wins.
@@ -56,3 +56,19 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under :func:`work_root` for one run of a job."""
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame over all cores before CPU-heavy per-row work.
+
+    A small input (one Parquet file, one row group) arrives as a single
+    partition, which would run Python-side parsing in one task. When the
+    input has fewer partitions than the cluster's default parallelism it is
+    redistributed round-robin; inputs that already fill the cluster are left
+    alone, so large scans pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
