@@ -130,6 +130,36 @@ def site_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
     return site_records(serving(spark, folder), read_table(spark, folder, "site_registry"))
 
 
+OUTAGE_GAP = "90 seconds"
+
+
+def outage_intervals(stored_rows: DataFrame, gap: str = OUTAGE_GAP) -> DataFrame:
+    """Supply outages: runs of minutes at which a gateway reported all three voltages as 0.
+
+    A minute counts when any stored copy of it has all-zero voltages.
+    Consecutive outage minutes (no more than ``gap`` apart) form one
+    interval. Only outage rows reach the shuffle, and the session windows
+    are built by a hash aggregate per gateway, so a gateway with a large
+    share of all readings sends just its outage minutes to one task.
+    Output: gateway_serial, outage_start, outage_end (last outage minute),
+    outage_minutes.
+    """
+    zero = F.lit(True)
+    for v in VOLTAGES:
+        zero = zero & (F.col(v) == F.lit(0.0))
+    minutes = (stored_rows.where(zero).select("gateway_serial", "timestamp")
+               .where(F.col("timestamp").isNotNull()).distinct())
+    runs = minutes.groupBy("gateway_serial", F.session_window("timestamp", gap).alias("s")).agg(
+        F.min("timestamp").alias("outage_start"), F.max("timestamp").alias("outage_end"),
+        F.count(F.lit(1)).alias("outage_minutes"))
+    return runs.select("gateway_serial", "outage_start", "outage_end", "outage_minutes")
+
+
+def outage_intervals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All-zero-voltage outage intervals per gateway from the serving table."""
+    return outage_intervals(serving(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns --------------
 
 READING_COUNT_SQL = "SELECT count(*) AS number_of_readings FROM serving_readings"
@@ -191,3 +221,19 @@ SELECT g.gateway_serial, s.serial IS NOT NULL AS listed,
 FROM (SELECT DISTINCT gateway_serial FROM serving_readings) g
 LEFT JOIN site_registry s ON s.serial = g.gateway_serial
 """
+
+OUTAGE_INTERVALS_SQL = """
+WITH m AS (
+  SELECT DISTINCT gateway_serial, timestamp FROM serving_readings
+  WHERE line_to_neutral_voltage_phase_a = 0 AND line_to_neutral_voltage_phase_b = 0
+    AND line_to_neutral_voltage_phase_c = 0 AND timestamp IS NOT NULL
+), g AS (
+  SELECT *, CASE WHEN lag(timestamp) OVER (PARTITION BY gateway_serial ORDER BY timestamp)
+                      >= timestamp - INTERVAL 90 SECOND THEN 0 ELSE 1 END AS starts
+  FROM m
+), r AS (
+  SELECT *, sum(starts) OVER (PARTITION BY gateway_serial ORDER BY timestamp) AS run FROM g
+)
+SELECT gateway_serial, min(timestamp) AS outage_start, max(timestamp) AS outage_end, count(*) AS outage_minutes
+FROM r GROUP BY gateway_serial, run
+"""
