@@ -169,3 +169,40 @@ def test_stream_csv_ingest_voltages(spark, folder):
     assert got.keys() == want.keys()
     for key in want:
         assert same(got[key], want[key][0]), (key, got[key], want[key])
+
+
+def test_fold_rules_on_built_rows(spark):
+    """Small hand-made files and stored rows (made up for this test) covering each upsert rule."""
+    from pyspark.sql import functions as F
+
+    files = spark.createDataFrame([
+        # first file: repairs a stored zero row, inserts a new key, and a NaN voltage stays NaN
+        ("landing/AN001-logger1-a.csv", dt.datetime(2026, 1, 1, 0, 0),
+         "﻿Time,V1,V2,V3,I1\r\n2026-01-05 10:00:00,0,0,0,1\r\n2026-01-05 10:00:00,231,232,233,5\r\n"
+         "2026-01-05 10:01:00,NaN,1,2,\r\n"),
+        # second file has no voltage columns: judged on the current voltages, writes only I1
+        ("landing/AN001-logger1-b.csv", dt.datetime(2026, 1, 2, 0, 0),
+         "Timestamp,I1\n2026-01-05 10:02:00,7\n2026-01-05 10:00:00,9\n"),
+        # a file whose name has no serial is not loaded
+        ("landing/ehm00001_x1_a.csv", dt.datetime(2026, 1, 1, 0, 0), "Time,V1,V2,V3\n2026-01-05 10:00:00,1,1,1\n"),
+    ], "path string, modified_at timestamp, content string")
+    lagos = [dt.datetime(2026, 1, 5, 16, m) for m in range(3)]
+    stored_rows = spark.createDataFrame([
+        (1, "AN001", lagos[0], 0.0, 0.0, 0.0, None),
+        (2, "AN001", lagos[0], 5.0, 5.0, 5.0, None),
+        (3, "AN001", lagos[2], 0.0, 0.0, 0.0, 3.0),
+    ], "id bigint, gateway_serial string, timestamp timestamp_ntz, line_to_neutral_voltage_phase_a double, "
+       "line_to_neutral_voltage_phase_b double, line_to_neutral_voltage_phase_c double, "
+       "line_current_overall_phase_a double")
+    for c in CSV_HEADER_MAP.values():
+        if c not in stored_rows.columns:
+            stored_rows = stored_rows.withColumn(c, F.lit(None).cast("double"))
+    out = {r.timestamp: r for r in logger.fold_upserts(logger.incoming_lines(files), stored_rows).collect()}
+    assert out[lagos[0]].action == "repaired"
+    assert (out[lagos[0]].line_to_neutral_voltage_phase_a, out[lagos[0]].line_current_overall_phase_a) == (231.0, 5.0)
+    assert out[lagos[1]].action == "inserted" and math.isnan(out[lagos[1]].line_to_neutral_voltage_phase_a)
+    assert out[lagos[1]].line_current_overall_phase_a is None
+    # stored zero row, file without voltages: applied (current still all zero), voltages unchanged
+    assert out[lagos[2]].action == "repaired"
+    assert (out[lagos[2]].line_to_neutral_voltage_phase_a, out[lagos[2]].line_current_overall_phase_a) == (0.0, 7.0)
+    assert set(out) == set(lagos)
