@@ -48,10 +48,9 @@ def capacities(folder):
         JOIN '{folder}/transformers.parquet' t ON g.asset_name = t.asset_name""").fetchall())
 
 
-def serving_reference(folder):
+def accepted_reference(folder):
+    """Accepted readings, last arrival per key: key -> (load, pf mean, capacity, voltage unbalance)."""
     con = duckdb.connect()
-    stored = {(g, t) for g, t in con.execute(
-        f"SELECT gateway_serial, timestamp FROM '{folder}/serving_readings.parquet'").fetchall()}
     caps = capacities(folder)
     best = {}
     for seq, data in con.execute(f"SELECT seq, data FROM '{folder}/parsed_readings.parquet'").fetchall():
@@ -72,17 +71,58 @@ def serving_reference(folder):
             wall = None if ms is None else dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms, hours=1)
             m = {n: abs(number(cell(n)) or 0.0) for n in VOLTS + AMPS + WATTS + PFS}
             cap = float(caps.get(serial) or 0)
+
             def mean(names):
                 return sum(m[n] for n in names) / 3
+
             if mean(VOLTS) == 0 or mean(AMPS) == 0 or mean(PFS) == 0 or cap == 0:
                 continue
             key = (serial, wall)
             order = (seq, int(label))
             if key not in best or order > best[key][0]:
                 load = m[WATTS[0]] + m[WATTS[1]] + m[WATTS[2]]
-                pf = mean(PFS)
-                best[key] = (order, (load, load * 0.166667, load / 60, pf, cap, load / pf / cap * 100))
-    return {k: v[1] for k, v in best.items() if k not in stored}
+                v_mean = mean(VOLTS)
+                unbalance = (max(m[n] for n in VOLTS) - v_mean) / v_mean * 100
+                best[key] = (order, (load, mean(PFS), cap, unbalance))
+    return {k: v[1] for k, v in best.items()}
+
+
+def serving_reference(folder):
+    con = duckdb.connect()
+    stored = {(g, t) for g, t in con.execute(
+        f"SELECT gateway_serial, timestamp FROM '{folder}/serving_readings.parquet'").fetchall()}
+    out = {}
+    for key, (load, pf, cap, _) in accepted_reference(folder).items():
+        if key not in stored:
+            out[key] = (load, load * 0.166667, load / 60, pf, cap, load / pf / cap * 100)
+    return out
+
+
+def spark_max(values):
+    return math.nan if any(math.isnan(v) for v in values) else max(values)
+
+
+def spark_min(values):
+    plain = [v for v in values if not math.isnan(v)]
+    return min(plain) if plain else math.nan
+
+
+def test_daily_summary(spark, folder):
+    from wattline.plans import serving
+
+    days = {}
+    for (serial, wall), (load, pf, cap, unbalance) in accepted_reference(folder).items():
+        days.setdefault((serial, None if wall is None else wall.date()), []).append(
+            (load, load / pf / cap * 100, unbalance))
+    want = {k: (len(v), spark_max([x[0] for x in v]), spark_min([x[0] for x in v]), sum(x[0] for x in v) / 60,
+                spark_max([x[1] for x in v]), spark_max([x[2] for x in v])) for k, v in days.items()}
+    got = {(r.gateway_serial, r.date): (r.reading_count, r.daily_maximum_load, r.daily_minimum_load,
+                                        r.distributed_energy, r.peak_loading_percentage, r.peak_voltage_unbalance)
+           for r in serving.daily_summary_job(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for key, values in want.items():
+        assert got[key][0] == values[0]
+        assert all(close(a, b) for a, b in zip(got[key][1:], values[1:])), (key, got[key], values)
 
 
 def close(a, b):
