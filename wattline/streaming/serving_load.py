@@ -42,10 +42,14 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
 
         accepted = measured.where(F.col("reject_reason").isNull()).drop("reject_reason", "partition_key")
         latest = serving.keep_last(accepted)
-        known = stored_rows.select(*SERVING_KEY)
+        # Serving rows carry date = calendar date of their timestamp, so only
+        # stored rows of this batch's dates can hold its keys; the semi-join
+        # on the date partition column lets the scan prune the other dates.
+        dates = F.broadcast(latest.select("date").distinct())
+        known = stored_rows.join(dates, "date", "left_semi").select(*SERVING_KEY)
         written = table_exists(lambda: spark.read.parquet(join(out, "serving")))
         if written is not None:
-            known = known.unionByName(written.select(*SERVING_KEY))
+            known = known.unionByName(written.join(dates, "date", "left_semi").select(*SERVING_KEY))
         new_rows = latest.join(known, list(SERVING_KEY), "left_anti").drop("seq", "label", "label_no")
         write_batch(new_rows, join(out, "serving"), batch_id, ("date",))
 
