@@ -11,6 +11,8 @@ so a finished run covers every window exactly once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,9 +83,17 @@ def stream_alarms(spark: SparkSession, folder: str, out: str) -> list[str]:
 
 def flush_open_windows(spark: SparkSession, folder: str, rules: DataFrame, period_s: int,
                        watermark: str | None, target: str) -> None:
-    """Evaluate, in one batch, the windows the watermark has not closed yet."""
-    points = serving_points(read_table(spark, folder, "serving_readings"))
-    averages = window_averages(points, period_s)
+    """Evaluate, in one batch, the windows the watermark has not closed yet.
+
+    Only rows that can fall in such a window are read: those later than
+    one period before the watermark (a filter on the bare timestamp column,
+    so it reaches the scan).
+    """
+    rows = read_table(spark, folder, "serving_readings")
+    if watermark:
+        mark = dt.datetime.fromisoformat(watermark.replace("Z", "+00:00")).replace(tzinfo=None)
+        rows = rows.where(F.col("timestamp") > F.lit(mark - dt.timedelta(seconds=period_s)))
+    averages = window_averages(serving_points(rows), period_s)
     if watermark:
         averages = averages.where(F.col("w.end") > F.to_timestamp(F.lit(watermark)))
     fire(averages, rules, period_s).write.mode("errorifexists").parquet(target)
