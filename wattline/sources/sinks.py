@@ -98,3 +98,28 @@ def csv_export(df: DataFrame, base: str, run_time: dt.datetime) -> str:
 def read_csv_export(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
     """An export read back with the column types of ``like``."""
     return spark.read.schema(like.schema).options(**CSV_OPTIONS).csv(folder)
+
+
+def jdbc_load(rows: DataFrame, url: str, table: str, properties: dict[str, str],
+              key=("gateway_serial", "timestamp"), batch_rows: int = 1000) -> None:
+    """Bulk-load serving rows into a relational table with a unique key, ignoring conflicts.
+
+    Rows are taken in ascending id order: per key only the lowest id is
+    loaded, and keys the target table already holds are skipped (read
+    back through the same connection). Spark's JDBC writer commits one
+    transaction per partition, so rows are split into partitions of about
+    ``batch_rows`` rows; a failed partition rolls back and leaves the
+    table as it was.
+    """
+    spark = rows.sparkSession
+    cols = [c for c in rows.columns if c not in key]
+    first = (rows.groupBy(*key).agg(F.min_by(F.struct(*cols), F.col("id")).alias("_r"))
+             .select(*key, "_r.*").select(*rows.columns))
+    existing = spark.read.jdbc(url, f"(SELECT {', '.join(key)} FROM {table}) existing_keys",
+                               properties=properties)
+    new_rows = first.join(existing, list(key), "left_anti")
+    count = new_rows.count()
+    partitions = max(1, -(-count // batch_rows))
+    (new_rows.repartitionByRange(partitions, "id").sortWithinPartitions("id")
+     .write.option("batchsize", str(batch_rows)).option("isolationLevel", "READ_COMMITTED")
+     .jdbc(url, table, mode="append", properties=properties))
