@@ -117,9 +117,11 @@ def jdbc_load(rows: DataFrame, url: str, table: str, properties: dict[str, str],
              .select(*key, "_r.*").select(*rows.columns))
     existing = spark.read.jdbc(url, f"(SELECT {', '.join(key)} FROM {table}) existing_keys",
                                properties=properties)
-    new_rows = first.join(existing, list(key), "left_anti")
-    count = new_rows.count()
-    partitions = max(1, -(-count // batch_rows))
-    (new_rows.repartitionByRange(partitions, "id").sortWithinPartitions("id")
-     .write.option("batchsize", str(batch_rows)).option("isolationLevel", "READ_COMMITTED")
-     .jdbc(url, table, mode="append", properties=properties))
+    new_rows = first.join(existing, list(key), "left_anti").persist()
+    try:
+        partitions = max(1, -(-new_rows.count() // batch_rows))
+        (new_rows.repartitionByRange(partitions, "id").sortWithinPartitions("id")
+         .write.option("batchsize", str(batch_rows)).option("isolationLevel", "READ_COMMITTED")
+         .jdbc(url, table, mode="append", properties=properties))
+    finally:
+        new_rows.unpersist()
