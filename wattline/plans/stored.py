@@ -160,6 +160,35 @@ def outage_intervals_job(spark: SparkSession, folder: str) -> DataFrame:
     return outage_intervals(serving(spark, folder))
 
 
+OVERLOAD_PERCENT = 100.0
+
+
+def transformer_overload(stored_rows: DataFrame, limit: float = OVERLOAD_PERCENT) -> DataFrame:
+    """Per gateway and local day: readings loaded above ``limit`` percent and the peak loading.
+
+    Each reading counts once (its lowest-id copy). The rows are shuffled
+    once, by (gateway_serial, date): the per-key step runs within those
+    partitions because the key's timestamp fixes its date, and a
+    gateway-day holds at most one reading per minute, so no group grows
+    with the table.
+    """
+    rows = stored_rows.select("id", "gateway_serial", "date", "timestamp", "transformer_load_percentage")
+    by_day = rows.repartition("gateway_serial", "date")
+    first = (by_day.groupBy("gateway_serial", "date", "timestamp")
+             .agg(F.min_by("transformer_load_percentage", "id").alias("loading")))
+    over = F.col("loading") > F.lit(limit)
+    return first.groupBy("gateway_serial", "date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(over).alias("overloaded_readings"),
+        F.max("loading").alias("peak_loading_percentage"),
+    )
+
+
+def transformer_overload_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Overloaded readings per gateway and day from the serving table."""
+    return transformer_overload(serving(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) stating what each job returns --------------
 
 READING_COUNT_SQL = "SELECT count(*) AS number_of_readings FROM serving_readings"
@@ -237,3 +266,13 @@ WITH m AS (
 SELECT gateway_serial, min(timestamp) AS outage_start, max(timestamp) AS outage_end, count(*) AS outage_minutes
 FROM r GROUP BY gateway_serial, run
 """
+
+TRANSFORMER_OVERLOAD_SQL = """
+WITH first AS (
+  SELECT gateway_serial, date, timestamp, arg_min_null(transformer_load_percentage, id) AS loading
+  FROM serving_readings GROUP BY gateway_serial, date, timestamp
+)
+SELECT gateway_serial, date, count(*) AS readings, count(*) FILTER (WHERE loading > 100.0) AS overloaded_readings,
+       max(loading) AS peak_loading_percentage
+FROM first GROUP BY gateway_serial, date
+"""
