@@ -12,7 +12,7 @@ Layout:
     operators/  DataFrame transforms (payload decoding, formats, metrics, ...)
     sources/    Table readers and writers (lake, registry, sinks)
     plans/      Whole jobs over named tables in a folder
-    streaming/  Structured Streaming drivers of the same plans
+    streaming/  Structured Streaming jobs built on the same plans
 """
 
 __all__ = ["columns", "session"]

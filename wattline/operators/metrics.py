@@ -118,7 +118,7 @@ def reject_reason(capacity_col: str = "transformer_capacity") -> Column:
 
 
 def serving_metrics(df: DataFrame, capacity_col: str = "transformer_capacity") -> DataFrame:
-    """All derived serving columns of a normalised reading (M2-M5)."""
+    """All derived serving columns of a normalised reading."""
     df = power_totals(df)
     df = interval_energy(df)
     df = phase_unbalance(df)

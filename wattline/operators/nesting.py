@@ -58,7 +58,7 @@ def _struct(tree: dict) -> Column:
 
 
 def nest_columns(df: DataFrame, names, sep: str = "_") -> DataFrame:
-    """One struct column per top-level name part, fields in sorted order (N6)."""
+    """One struct column per top-level name part, fields in sorted order."""
     tree = nest_plan(names, sep)
     cols = []
     for key in sorted(tree):

@@ -28,7 +28,7 @@ def lake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def epoch_range(df: DataFrame, lo_s: int, hi_s: int, ingest_slack_days: int | None = None) -> DataFrame:
-    """Rows whose ``timestamp`` lies in [lo_s, hi_s] epoch seconds, inclusive (S2).
+    """Rows whose ``timestamp`` lies in [lo_s, hi_s] epoch seconds, inclusive.
 
     The bounds are constants, so the comparison on the bare column reaches
     the Parquet reader as pushed filters. With ``ingest_slack_days`` the scan
@@ -44,14 +44,14 @@ def epoch_range(df: DataFrame, lo_s: int, hi_s: int, ingest_slack_days: int | No
 
 
 def conform(df: DataFrame, columns, types: dict[str, str]) -> DataFrame:
-    """Project onto ``columns``, padding absent ones with typed nulls (P7)."""
+    """Project onto ``columns``, padding absent ones with typed nulls."""
     present = set(df.columns)
     return df.select(*(F.col(c) if c in present else F.lit(None).cast(types[c]).alias(c)
                        for c in columns))
 
 
 def reorder_columns(df: DataFrame, first, types: dict[str, str] | None = None) -> DataFrame:
-    """Named columns first, the rest in order; a missing named column is null (P6)."""
+    """Named columns first, the rest in order; a missing named column is null."""
     types = types or {}
     present = set(df.columns)
     head = [F.col(c) if c in present else F.lit(None).cast(types.get(c, "string")).alias(c)
@@ -60,7 +60,7 @@ def reorder_columns(df: DataFrame, first, types: dict[str, str] | None = None) -
 
 
 def ingest_stamp(df: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """date_extracted, timestamp_extracted (ms text) from the run time; UTC date (P5)."""
+    """date_extracted, timestamp_extracted (ms text) from the run time; UTC date."""
     run_utc = run_time.astimezone(dt.timezone.utc).replace(tzinfo=None) if run_time.tzinfo else run_time
     stamp = run_utc.strftime("%Y-%m-%d %H:%M:%S.") + f"{run_utc.microsecond // 1000:03d}"
     return df.withColumns({
@@ -88,7 +88,7 @@ def stored_keys(stored_rows: DataFrame) -> DataFrame:
 
 
 def insert_if_absent(incoming: DataFrame, stored_rows: DataFrame) -> DataFrame:
-    """Incoming rows whose key the stored table does not hold (J5).
+    """Incoming rows whose key the stored table does not hold.
 
     A left anti-join on the key: a stored row always wins, null keys never
     match, and loading the same input twice inserts nothing the second time.
@@ -194,7 +194,7 @@ def resume_instant(spark: SparkSession, stored_rows: DataFrame) -> dt.datetime |
 
 
 def replay_rows(raw: DataFrame, since: dt.datetime, until: dt.datetime) -> DataFrame:
-    """Lake rows measured within [since, until], as the replay reads them (S2)."""
+    """Lake rows measured within [since, until], as the replay reads them."""
     lo_us = int((since - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
     hi_us = int((until - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
     return raw.where((F.col("timestamp") >= F.timestamp_micros(F.lit(lo_us)))
@@ -238,7 +238,7 @@ def threshold_alarms_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_value(df: DataFrame, skip=("timestamp_extracted", "date_extracted", "date")) -> Column:
-    """Column-oriented JSON of one typed row: {"column": {"0": value}} (S5).
+    """Column-oriented JSON of one typed row: {"column": {"0": value}}.
 
     Timestamps become epoch milliseconds, doubles are rounded to ten
     decimals, nulls are written as JSON null.

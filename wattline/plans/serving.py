@@ -51,7 +51,7 @@ def parsed_rows(parsed: DataFrame, measures=NORMALISED,
 
 
 def normalised(parsed: DataFrame, keep: tuple[str, ...] = ("partition_key",)) -> DataFrame:
-    """Parsed readings with the 18 normalised measures (M1)."""
+    """Parsed readings with the 18 normalised measures."""
     return metrics.phase_normalize(parsed_rows(parsed, NORMALISED, keep))
 
 
@@ -67,7 +67,7 @@ def capacity_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measured(norm: DataFrame, capacity: DataFrame) -> DataFrame:
-    """Local time, capacity, derived metrics and reject_reason (P11)."""
+    """Local time, capacity, derived metrics and reject_reason."""
     df = local_time(norm)
     df = enrich.with_capacity(df, capacity)
     df = metrics.serving_metrics(df)
@@ -76,7 +76,7 @@ def measured(norm: DataFrame, capacity: DataFrame) -> DataFrame:
 
 def keep_last(readings: DataFrame, key=("gateway_serial", "timestamp"),
               order=("seq", "label_no"), copies: bool = False) -> DataFrame:
-    """The last arrival per key (W1): highest seq, then highest label.
+    """The last arrival per key: highest seq, then highest label.
 
     A hash aggregate with ``max_by`` instead of a sorted window: duplicates
     collapse map-side before the shuffle and no partition is sorted.
@@ -198,7 +198,7 @@ def dedupe_keep_last_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_summary(parsed: DataFrame, capacity: DataFrame) -> DataFrame:
-    """Processed and rejected readings and failed payloads of one batch (A2).
+    """Processed and rejected readings and failed payloads of one batch.
 
     One pass: each payload is parsed once; an undecodable payload keeps one
     row with a null label so it is counted, valid ones explode into readings.

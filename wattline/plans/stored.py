@@ -18,12 +18,12 @@ def serving(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reading_count(stored: DataFrame) -> DataFrame:
-    """Number of stored rows, duplicates included (A1)."""
+    """Number of stored rows, duplicates included."""
     return stored.agg(F.count(F.lit(1)).alias("number_of_readings"))
 
 
 def key_uniqueness_audit(stored: DataFrame) -> DataFrame:
-    """Every (gateway_serial, timestamp) held by more than one row (A4)."""
+    """Every (gateway_serial, timestamp) held by more than one row."""
     return (
         stored.groupBy(*SERVING_KEY)
         .agg(F.count(F.lit(1)).alias("row_count"), F.min("id").alias("min_id"),
@@ -33,7 +33,7 @@ def key_uniqueness_audit(stored: DataFrame) -> DataFrame:
 
 
 def dedupe_keep_first(stored: DataFrame) -> DataFrame:
-    """Rows to delete so each key keeps only its lowest id (W2)."""
+    """Rows to delete so each key keeps only its lowest id."""
     w = Window.partitionBy(*SERVING_KEY)
     return (
         stored.select("id", *SERVING_KEY, F.min("id").over(w).alias("kept_id"))
@@ -55,7 +55,7 @@ RESUME_DEPTH = 100
 
 
 def resume_point(stored: DataFrame, depth: int = RESUME_DEPTH) -> DataFrame:
-    """The earliest of the ``depth`` latest distinct timestamps (A3).
+    """The earliest of the ``depth`` latest distinct timestamps.
 
     Null when the table is empty; the earliest of all with fewer values.
     The distinct step aggregates map-side, so only each partition's distinct
@@ -76,7 +76,7 @@ def voltage_unbalance_rows(stored: DataFrame) -> DataFrame:
 
 
 def metric_points(stored: DataFrame) -> DataFrame:
-    """Four long-format voltage points per row whose voltages are all present (M7)."""
+    """Four long-format voltage points per row whose voltages are all present."""
     present = F.col(VOLTAGES[0]).isNotNull() & F.col(VOLTAGES[1]).isNotNull() & F.col(VOLTAGES[2]).isNotNull()
     rows = stored.where(present).select("id", "gateway_serial", F.col("timestamp").alias("ts"), *VOLTAGES)
     pts = metrics.voltage_points(rows, *VOLTAGES, keep=("id", "ts", "gateway_serial"))
