@@ -2,8 +2,9 @@
 
 Jobs that write intermediate or output tables put them under the folder the
 cluster names in ``spark.checkpoint.dir``. The setting is read from the
-session; only when it is unset (a local run or a test) does
-:func:`work_root` create a private folder and register it.
+session; only when it is unset in a local-mode session (a local run or a
+test) does :func:`work_root` create a private folder and register it. On a
+cluster an unset folder is an error, never a machine-local one.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ def work_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="wattline-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
