@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..columns import CSV_HEADER_MAP, CURRENTS, SERVING_KEY, VOLTAGES
 from ..functions.timeops import calendar_parts
-from ..plans.logger import fold_upserts, incoming_lines
+from ..plans.logger import fold_upserts, incoming_lines, named_rows
 from ..session import fresh_dir
 from ..sources import logger_csv as L
 from ..sources.tables import read_table, stream_table
@@ -35,10 +35,8 @@ def rejected_files(files: DataFrame) -> DataFrame:
     return with_pos.select("path", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def unplaceable_lines(files: DataFrame) -> DataFrame:
-    """(path, line_no, time_text, reason) of lines skipped or repeated by a clock change."""
-    named = files.where(L.serial_from_filename(F.col("path")).isNotNull())
-    rows = L.logger_rows(named)
+def unplaceable_lines(rows: DataFrame) -> DataFrame:
+    """(path, line_no, time_text, reason) of parsed lines skipped or repeated by a clock change."""
     return rows.where(F.col("status").isin("skipped", "repeated")).select(
         "path", "line_no", "time_text", F.col("status").alias("reason"))
 
@@ -60,14 +58,16 @@ def current_rows(stored_rows: DataFrame, log: DataFrame | None) -> DataFrame:
 
 def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, out: str, stored_rows: DataFrame) -> None:
     files = files.persist()
+    rows = named_rows(files).persist()
     try:
         write_batch(rejected_files(files), join(out, "rejected_files"), batch_id)
-        write_batch(unplaceable_lines(files), join(out, "rejected_lines"), batch_id)
+        write_batch(unplaceable_lines(rows), join(out, "rejected_lines"), batch_id)
         log = table_exists(lambda: spark.read.parquet(join(out, "upserts")))
-        folded = fold_upserts(incoming_lines(files), current_rows(stored_rows, log))
+        folded = fold_upserts(incoming_lines(files, rows), current_rows(stored_rows, log))
         folded = folded.withColumns(calendar_parts(F.col("timestamp")))
         write_batch(folded, join(out, "upserts"), batch_id, ("date",))
     finally:
+        rows.unpersist()
         files.unpersist()
 
 
