@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import is_json_number, is_json_string
+from ..session import spread
+from .once import evaluate_once
 
 # Standard base64 alphabet in groups of four, padded, nothing else.
 STRICT_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
@@ -101,9 +103,9 @@ def explode_payload_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     arrival order), ``payload`` (the parsed VARIANT) and the ``keep`` columns.
     Payloads that are not valid JSON objects give no rows.
     """
-    v = json_value(F.col("data"))
+    parsed = evaluate_once(spread(parsed).select("seq", *keep, "data"), {"payload": json_value(F.col("data"))})
     return (
-        parsed.select("seq", *keep, v.alias("payload"))
+        parsed.select("seq", *keep, "payload")
         .where(object_members(F.col("payload")).isNotNull())
         .select("seq", *keep, "payload",
                 F.explode(payload_labels(F.col("payload"))).alias("label"))
@@ -125,11 +127,9 @@ def payload_long(parsed: DataFrame) -> DataFrame:
     string fills ``value_text``, a JSON number ``value_number``; a numeric
     string stays text and a JSON null leaves both null.
     """
-    nested = F.col("data")
-    v = json_value(nested)
-    cols = v.try_cast("map<string,map<string,variant>>")
+    cols = json_value(F.col("data")).try_cast("map<string,map<string,variant>>")
     return (
-        parsed.select("seq", cols.alias("cols"))
+        evaluate_once(spread(parsed).select("seq", "data"), {"cols": cols})
         .where(F.col("cols").isNotNull())
         .select("seq", F.explode("cols").alias("column", "labels"))
         .select("seq", "column", F.explode("labels").alias("label", "value"))

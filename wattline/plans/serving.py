@@ -24,6 +24,7 @@ from ..functions.timeops import calendar_parts, epoch_ms_to_wall
 from ..operators import enrich, metrics
 from ..operators.payload import (explode_payload_rows, json_value, payload_cell, payload_labels,
                                 payload_long)
+from ..session import spread
 from ..sources.tables import read_table
 
 NORMALISED = PHASE_VALUES + SIGNED_VALUES
@@ -204,7 +205,7 @@ def batch_summary(parsed: DataFrame, capacity: DataFrame) -> DataFrame:
     row with a null label so it is counted, valid ones explode into readings.
     """
     rows = (
-        parsed.select("seq", json_value(F.col("data")).alias("payload"))
+        spread(parsed).select("seq", json_value(F.col("data")).alias("payload"))
         .select("seq", "payload",
                 F.explode_outer(F.when(F.col("payload").isNotNull(),
                                        payload_labels(F.col("payload")))).alias("label"))
