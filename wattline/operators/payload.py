@@ -40,22 +40,25 @@ def json_value(text: Column) -> Column:
     return F.when(closes, v)
 
 
-def decode_base64_text(data: Column) -> dict[str, Column]:
-    """Base64 -> bytes -> UTF-8 text, with the first failing step.
+def decode_base64_json(df: DataFrame, data: str = "data") -> DataFrame:
+    """Base64 -> bytes -> UTF-8 text -> JSON, each step computed once per row.
 
-    Returns ``reason`` (``bad_base64``, ``bad_utf8``, ``bad_json`` or null),
-    ``text`` (decoded text when no step failed) and ``value`` (the parsed
-    VARIANT when no step failed).
+    Adds ``reason`` (the first failing step: ``bad_base64``, ``bad_utf8``,
+    ``bad_json``, else null), ``text`` (decoded text when no step failed)
+    and ``value`` (the parsed VARIANT when no step failed).
     """
-    raw = F.when(data.rlike(STRICT_BASE64), F.try_to_binary(data, F.lit("base64")))
-    text = F.try_validate_utf8(raw.cast("string"))
-    value = json_value(text)
+    col = F.col(data)
+    df = evaluate_once(df, {"_raw": F.when(col.rlike(STRICT_BASE64), F.try_to_binary(col, F.lit("base64")))})
+    df = evaluate_once(df, {"_text": F.try_validate_utf8(F.col("_raw").cast("string"))})
+    df = evaluate_once(df, {"value": json_value(F.col("_text"))})
     reason = (
-        F.when(raw.isNull(), F.lit("bad_base64"))
-        .when(text.isNull(), F.lit("bad_utf8"))
-        .when(value.isNull(), F.lit("bad_json"))
+        F.when(F.col("_raw").isNull(), F.lit("bad_base64"))
+        .when(F.col("_text").isNull(), F.lit("bad_utf8"))
+        .when(F.col("value").isNull(), F.lit("bad_json"))
     )
-    return {"reason": reason, "text": F.when(reason.isNull(), text), "value": value}
+    return (df.withColumn("reason", reason)
+            .withColumn("text", F.when(F.col("reason").isNull(), F.col("_text")))
+            .drop("_raw", "_text"))
 
 
 def object_members(v: Column) -> Column:
