@@ -150,3 +150,15 @@ def test_stream_raw_ingest_matches_batch(spark, folder):
     cols = streamed.columns
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(
         map(tuple, batch.select(*cols).collect()), key=repr)
+
+
+def test_serving_load_report_matches_batch_summary(spark, folder):
+    from wattline.plans import serving
+    from wattline.session import fresh_dir
+
+    out = fresh_dir(spark, "serving-load-report")
+    serving_load.stream_serving_load(spark, folder, out)
+    report = spark.read.parquet(out + "/report").groupBy().sum(
+        "processed_readings", "rejected_readings", "failed_payloads").first()
+    summary = serving.batch_summary_job(spark, folder).first()
+    assert tuple(report) == (summary.processed_readings, summary.rejected_readings, summary.failed_payloads)

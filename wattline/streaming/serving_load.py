@@ -30,6 +30,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
                stored_rows: DataFrame, capacity: DataFrame) -> None:
     """Insert one micro-batch's new keys and write its quarantine and report."""
     measured = serving.measured(serving.normalised(batch), capacity).persist()
+    invalid = None
     try:
         rejected = measured.where(F.col("reject_reason").isNotNull()).select(
             "seq", "label", "gateway_serial", "timestamp", F.col("reject_reason").alias("reason"))
@@ -37,7 +38,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
                    .select("seq", F.lit(None).cast("string").alias("label"),
                            F.lit(None).cast("string").alias("gateway_serial"),
                            F.lit(None).cast("timestamp_ntz").alias("timestamp"),
-                           F.lit("bad_json").alias("reason")))
+                           F.lit("bad_json").alias("reason"))).persist()
         write_batch(rejected.unionByName(invalid), join(out, "quarantine"), batch_id)
 
         accepted = measured.where(F.col("reject_reason").isNull()).drop("reject_reason", "partition_key")
@@ -53,9 +54,18 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
         new_rows = latest.join(known, list(SERVING_KEY), "left_anti").drop("seq", "label", "label_no")
         write_batch(new_rows, join(out, "serving"), batch_id, ("date",))
 
-        write_batch(serving.batch_summary(batch, capacity), join(out, "report"), batch_id)
+        outcomes = (measured.select(F.col("reject_reason"), F.lit(False).alias("failed"))
+                    .unionByName(invalid.select(F.lit(None).cast("string").alias("reject_reason"),
+                                                F.lit(True).alias("failed"))))
+        report = outcomes.agg(
+            F.count_if(~F.col("failed") & F.col("reject_reason").isNull()).alias("processed_readings"),
+            F.count_if(~F.col("failed") & F.col("reject_reason").isNotNull()).alias("rejected_readings"),
+            F.count_if(F.col("failed")).alias("failed_payloads"))
+        write_batch(report, join(out, "report"), batch_id)
     finally:
         measured.unpersist()
+        if invalid is not None:
+            invalid.unpersist()
 
 
 def stream_serving_load(spark: SparkSession, folder: str, out: str) -> None:
