@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timeops import instant_from_micros, micros_of_ntz, ntz_from_micros
-from .enrich import small
 
 STATISTICS = ("Average", "Sum", "Maximum", "Minimum", "SampleCount")
 COMPARISONS = {
@@ -63,7 +62,7 @@ def evaluate(points: DataFrame, rules: DataFrame, ts_col: str = "ts",
     to_ts = ntz_from_micros if wall_clock else instant_from_micros
     periods = rules.select("metric_name", "period_s").distinct()
     pts = (points.where(F.col("value").isNotNull() & ~F.isnan(F.col("value")))
-           .join(small(periods), "metric_name"))
+           .join(periods, "metric_name"))
     start = window_start_micros(micros, F.col("period_s"))
     agg = (
         pts.groupBy("gateway_serial", "metric_name", "period_s", start.alias("start_us"))
@@ -74,7 +73,7 @@ def evaluate(points: DataFrame, rules: DataFrame, ts_col: str = "ts",
     r = rules.select("rule_name", F.col("metric_name").alias("_m"), F.col("period_s").alias("_p"),
                      "statistic", "comparison", "threshold", F.col("gateway_serial").alias("_g"))
     joined = agg.join(
-        small(r),
+        r,
         (F.col("metric_name") == F.col("_m")) & (F.col("period_s") == F.col("_p"))
         & (F.col("_g").isNull() | (F.col("_g") == F.col("gateway_serial"))),
     )

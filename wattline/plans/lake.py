@@ -169,7 +169,7 @@ def backfill_by_hash(raw: DataFrame, stored_rows: DataFrame, first: dt.date, las
     inc = inc.select(content_hash(F.col("date"), F.col("timestamp")).alias("hash_id"),
                      "gateway_serial", "timestamp", "date")
     dates = inc.select("date").distinct()
-    have = (stored_rows.join(enrich.small(dates), "date", "left_semi")
+    have = (stored_rows.join(dates, "date", "left_semi")
             .select(content_hash(F.col("date"), F.col("timestamp")).alias("hash_id")))
     fresh = inc.join(have, "hash_id", "left_anti")
     return (fresh.groupBy("hash_id")

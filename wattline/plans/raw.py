@@ -5,7 +5,7 @@ Every step works inside the row of its message: decoding and typing use
 built-in VARIANT functions, flattening an Arrow-batched pandas UDF. The raw
 ingest therefore scans the stream once and needs no shuffle; only the
 per-minute error count (a partial aggregate per task, then a small shuffle)
-and the topic routing join (a broadcast of checked size) touch other rows.
+and the topic routing join (against a small rules table) touch other rows.
 """
 
 from __future__ import annotations
@@ -165,8 +165,8 @@ def routed_devices(rules: DataFrame) -> DataFrame:
 
 def topic_route(msgs: DataFrame, rules: DataFrame) -> DataFrame:
     """Messages published exactly on ``meter/<routed device>``."""
-    devices = enrich.small(routed_devices(rules).withColumn(
-        "topic", F.concat(F.lit(DEVICE_TOPIC_PREFIX), F.col("device"))))
+    devices = routed_devices(rules).withColumn(
+        "topic", F.concat(F.lit(DEVICE_TOPIC_PREFIX), F.col("device")))
     return msgs.join(devices, "topic", "inner").select("seq", "device", "data")
 
 

@@ -1,9 +1,9 @@
 """The site registry: loading, tier selection, field-level patches and
 reconciliation with the broker's device routes.
 
-The registry is a small dimension (one row per gateway site). Joins against
-it are broadcast after a size check, and only the registry document itself
-is written as one object.
+The registry is a small dimension (one row per gateway site); Spark broadcasts
+it in joins when its size estimate is under the broadcast threshold. Only
+the registry document itself is written as one object.
 """
 
 from __future__ import annotations
@@ -114,7 +114,7 @@ def route_reconcile(registry: DataFrame, rules: DataFrame) -> DataFrame:
 
     Only listed sites are considered; a route of an unlisted device is left alone.
     """
-    routed = enrich.small(routed_devices(rules).withColumn("_routed", F.lit(True)))
+    routed = routed_devices(rules).withColumn("_routed", F.lit(True))
     sites = registry.select(F.col("serial").alias("device"), selectable(CRITICAL).alias("critical"))
     both = sites.join(routed, "device", "left")
     is_routed = F.coalesce(F.col("_routed"), F.lit(False))

@@ -4,7 +4,7 @@ Serving rows stream in; each gives four voltage points at its wall-clock
 time. Points are averaged per gateway, metric and epoch-aligned tumbling
 window in a stateful aggregation bounded by a watermark, so each window is
 emitted once, in append mode, when the watermark passes its end; rules (a
-small broadcast table) are applied to each emitted window. Windows still
+small table) are applied to each emitted window. Windows still
 open when a run stops are evaluated from the same rows in one batch pass,
 so a finished run covers every window exactly once.
 """
@@ -47,8 +47,8 @@ def window_averages(points: DataFrame, period_s: int) -> DataFrame:
 
 def fire(averages: DataFrame, rules: DataFrame, period_s: int) -> DataFrame:
     """Rules of this period whose average is strictly above threshold, per window."""
-    r = enrich.small(rules.where(F.col("period_s") == period_s).select(
-        "rule_name", F.col("metric_name").alias("_m"), F.col("gateway_serial").alias("_g"), "threshold"))
+    r = rules.where(F.col("period_s") == period_s).select(
+        "rule_name", F.col("metric_name").alias("_m"), F.col("gateway_serial").alias("_g"), "threshold")
     joined = averages.join(r, (F.col("metric_name") == F.col("_m"))
                            & (F.col("_g").isNull() | (F.col("_g") == F.col("gateway_serial"))))
     return joined.where(F.col("average") > F.col("threshold")).select(

@@ -1,9 +1,8 @@
 """Parsed readings -> serving table, inserting only new keys.
 
 Per micro-batch: decode the column-oriented payloads, convert times to the
-Lagos wall clock, look up transformer capacity (a broadcast of checked
-size), compute power metrics, reject unmeasurable readings, keep the last
-arrival per key, and append only keys that neither the stored serving table
+Lagos wall clock, look up transformer capacity (a small dimension), compute
+power metrics, reject unmeasurable readings, keep the last arrival per key, and append only keys that neither the stored serving table
 nor an earlier batch holds. Invalid payloads and rejected readings go to the
 quarantine with a reason, and each batch reports its counts. A replayed
 batch finds its keys already written and inserts nothing twice.
@@ -46,7 +45,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
         # Serving rows carry date = calendar date of their timestamp, so only
         # stored rows of this batch's dates can hold its keys; the semi-join
         # on the date partition column lets the scan prune the other dates.
-        dates = F.broadcast(latest.select("date").distinct())
+        dates = latest.select("date").distinct()
         known = stored_rows.join(dates, "date", "left_semi").select(*SERVING_KEY)
         written = table_exists(lambda: spark.read.parquet(join(out, "serving")))
         if written is not None:
