@@ -8,6 +8,8 @@ classes of linked documents, without comparing all pairs:
 1. Equal sets are one node, however many documents have them.
 2. Nodes are partitioned into groups of similar documents: each rare shingle
    proposes one leader, and documents really linked to a leader join its group.
+   This repeats, with other leaders, while opening the groups would cost much
+   more than the input has rows, so crowds of near copies are never paired up.
 3. A token-group matrix keeps, for each shingle, the groups whose token union
    has it. A document can only be linked into a group whose union overlaps its
    own rarest shingles, so only shingles found in several groups are opened,
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -36,6 +39,10 @@ PERCENT = 80
 SKETCH_BITS = 20
 #: A task reports a shingle as common from this many of its documents on.
 COMMON_IN_TASK = 3
+#: Leaders that a crowd of similar documents is offered in each round of grouping.
+LEADERS = 6
+#: Groups are opened once that takes at most so many comparisons for each entry of the matrix.
+PAIRS_PER_ENTRY = 2
 
 
 def shingles(text: bytes | None) -> np.ndarray:
@@ -59,7 +66,7 @@ def _common_buckets(documents: DataFrame) -> np.ndarray:
     """
     shift = np.uint64(64 - SKETCH_BITS)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingles(text) for text in batch["text"]]
             values, times = np.unique(np.concatenate(found), return_counts=True)
@@ -67,14 +74,21 @@ def _common_buckets(documents: DataFrame) -> np.ndarray:
             yield pd.DataFrame({"token": signed(values[keep]), "bucket": (values[keep] >> shift).astype(np.int32),
                                 "times": times[keep].astype(np.int64)})
 
-    rows = (documents.select("text").mapInPandas(count, "token long, bucket int, times long")
+    rows = (documents.select("text").mapInPandas(tally, "token long, bucket int, times long")
             .groupBy("token", "bucket").agg(F.sum("times").alias("times"))
-            .groupBy("bucket").agg(F.max("times").alias("times")).toPandas())
+            .groupBy("bucket").agg(F.max("times").alias("times")).toArrow())
     classes = np.zeros(1 << SKETCH_BITS, dtype=np.uint8)
-    classes[rows["bucket"]] = 1 + np.log2(rows["times"])
+    classes[rows["bucket"].to_numpy()] = 1 + np.log2(rows["times"].to_numpy())
     return classes
 
 
+def _comparisons(matrix: DataFrame) -> float:
+    """How many pairs of documents from different groups meet in a shingle of ``matrix``."""
+    counts = matrix.groupBy("token", "group").agg(F.count("*").cast("double").alias("n"))
+    met = counts.groupBy("token").agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"))
+    return met.agg(F.coalesce(F.sum("pairs"), F.lit(0.0))).first()[0] / 2
+
+
 def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose whole shingle sets are similar enough, checked on ``texts(key, text)``."""
 
@@ -136,35 +150,42 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     nodes = members.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
 
     entries = documents.select("text").mapInPandas(rarest, "token long, key long, size int, place int")
-    leaders = (entries.groupBy("token").agg(F.min(F.struct("key", "size", "place")).alias("lead"), F.max("key").alias("high"))
-               .where("lead.key < high").select("token", "lead"))
-    shared = entries.join(leaders, "token").distinct().checkpoint()
+    several = entries.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    shared = entries.join(several.select("token"), "token").distinct().checkpoint()
 
     def reachable(size_a: str, place_a: str, size_b: str, place_b: str) -> F.Column:
         """Whether two sets that first meet at these places can still overlap enough."""
-        most = 1 + F.least(F.expr(f"{size_a} - {place_a}"), F.expr(f"{size_b} - {place_b}")) - 1
-        return most * (100 + percent) >= F.expr(f"({size_a} + {size_b}) * {percent}")
+        return F.expr(f"least({size_a} - {place_a}, {size_b} - {place_b}) * {100 + percent} >= ({size_a} + {size_b}) * {percent}")
 
     def texts_of(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(nodes, "key")
         return documents.join(wanted, "doc_id").select("key", "text").dropDuplicates(["key"])
 
-    proposed = (shared.where("key != lead.key")
-                .where(reachable("size", "place", "lead.size", "lead.place"))
-                .select(F.col("lead.key").alias("a"), F.col("key").alias("b")).distinct().checkpoint())
-    links = linked_pairs(proposed, texts_of(proposed), percent).checkpoint()
-    groups = components(links).select(F.col("node").alias("key"), F.col("component").alias("group"))
+    links = tested = spark.createDataFrame([], "a long, b long")
+    opened = shared.withColumn("group", F.col("key"))
+    for turn in count():
+        if _comparisons(opened) <= PAIRS_PER_ENTRY * opened.count():
+            break
+        lead = F.struct(F.xxhash64("key", F.pmod("token", F.lit(LEADERS)), F.lit(turn)).alias("rank"), "key", "group", "size", "place")
+        proposed = (opened.join(opened.groupBy("token").agg(F.min(lead).alias("lead")), "token")
+                    .where("group != lead.group").where(reachable("size", "place", "lead.size", "lead.place"))
+                    .select(F.least("lead.key", "key").alias("a"), F.greatest("lead.key", "key").alias("b")).distinct()
+                    .join(tested, ["a", "b"], "left_anti").checkpoint())
+        found = linked_pairs(proposed, texts_of(proposed), percent).checkpoint()
+        if found.isEmpty():
+            break
+        links, tested = links.union(found), tested.union(proposed)
+        groups = components(links).select(F.col("node").alias("key"), F.col("component").alias("joined"))
+        matrix = opened.join(groups, "key", "left").withColumn("group", F.coalesce("joined", "key")).drop("joined")
+        wide = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        opened = matrix.join(wide.select("token"), "token").checkpoint()
 
-    matrix = (shared.select("token", "key", "size", "place").join(groups, "key", "left")
-              .withColumn("group", F.coalesce("group", "key")))
-    open_tokens = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    opened = matrix.join(open_tokens.select("token"), "token").checkpoint()
     left, right = opened.alias("l"), opened.alias("r")
     across = (left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l.key") < F.col("r.key"))
                         & (F.col("l.group") != F.col("r.group"))
                         & reachable("l.size", "l.place", "r.size", "r.place"))
               .select(F.col("l.key").alias("a"), F.col("r.key").alias("b")).distinct()
-              .join(proposed, ["a", "b"], "left_anti").checkpoint())
+              .join(tested, ["a", "b"], "left_anti").checkpoint())
     links = links.union(linked_pairs(across, texts_of(across), percent))
 
     named = (components(links).select(F.col("node").alias("key"), "component")
