@@ -13,7 +13,8 @@ classes of linked documents, without comparing all pairs:
 3. A token-group matrix keeps, for each shingle, the groups whose token union
    has it. A document can only be linked into a group whose union overlaps its
    own rarest shingles, so only shingles found in several groups are opened,
-   and only documents of different groups are then compared.
+   and only documents of different groups are then compared. Places, sizes and
+   parity bits bound each overlap before any text is fetched.
 
 The order "rarest first" comes from a sketch of fixed size. Any order gives the
 same links; a good one gives fewer comparisons.
@@ -39,10 +40,14 @@ PERCENT = 80
 SKETCH_BITS = 20
 #: A task reports a shingle as common from this many of its documents on.
 COMMON_IN_TASK = 3
-#: Leaders that a crowd of similar documents is offered in each round of grouping.
-LEADERS = 6
+PARITY_LONGS = 8
+PARITY = [f"parity_{k}" for k in range(PARITY_LONGS)]
+#: Leaders that a crowd of similar documents can choose from in each round of grouping.
+LEADERS = 32
 #: Groups are opened once that takes at most so many comparisons for each entry of the matrix.
 PAIRS_PER_ENTRY = 2
+#: They are also opened when a round finds fewer than one link for so many entries.
+FEW_LINKS = 1000
 
 
 def shingles(text: bytes | None) -> np.ndarray:
@@ -59,6 +64,15 @@ def set_key(tokens: np.ndarray) -> int:
     return int(signed(mixed(np.array([sums], dtype=np.uint64)))[0])
 
 
+def parity_bits(tokens: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of tokens falls into each of ``64 * PARITY_LONGS`` cells.
+
+    Two sets differ in at least as many tokens as their bits differ.
+    """
+    cells = np.bincount((tokens % np.uint64(64 * PARITY_LONGS)).astype(np.int64), minlength=64 * PARITY_LONGS)
+    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
+
+
 def _common_buckets(documents: DataFrame) -> np.ndarray:
     """For each bucket of shingle hashes, the size class of its commonest shingles (0: rare).
 
@@ -126,8 +140,9 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(text) for text in batch["text"]]
+            bits = np.array([parity_bits(s) for s in sets]).reshape(-1, PARITY_LONGS)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                                "key": [set_key(s) for s in sets]})
+                                "key": [set_key(s) for s in sets], **dict(zip(PARITY, bits.T, strict=True))})
 
     def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -146,8 +161,10 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
                 yield pd.DataFrame({"token": np.concatenate(tokens), "key": np.concatenate(keys),
                                     "size": np.concatenate(sizes), "place": np.concatenate(places)})
 
-    members = documents.mapInPandas(describe, "doc_id long, n_shingles long, key long").checkpoint()
+    members = documents.mapInPandas(describe, ", ".join(["doc_id long, n_shingles long, key long", *(f"{c} long" for c in PARITY)])).checkpoint()
     nodes = members.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    parities = members.where("n_shingles > 0").groupBy("key").agg(
+        F.first("n_shingles").alias("size"), *(F.first(c).alias(c) for c in PARITY))
 
     entries = documents.select("text").mapInPandas(rarest, "token long, key long, size int, place int")
     several = entries.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
@@ -161,29 +178,38 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(nodes, "key")
         return documents.join(wanted, "doc_id").select("key", "text").dropDuplicates(["key"])
 
+    apart = " + ".join(f"bit_count(l.{c} ^ r.{c})" for c in PARITY)
+    may_link = F.expr(f"(l.size + r.size - ({apart})) * {100 + percent} >= 2 * (l.size + r.size) * {percent}")
+
     links = tested = spark.createDataFrame([], "a long, b long")
     opened = shared.withColumn("group", F.col("key"))
     for turn in count():
         if _comparisons(opened) <= PAIRS_PER_ENTRY * opened.count():
             break
         lead = F.struct(F.xxhash64("key", F.pmod("token", F.lit(LEADERS)), F.lit(turn)).alias("rank"), "key", "group", "size", "place")
-        proposed = (opened.join(opened.groupBy("token").agg(F.min(lead).alias("lead")), "token")
-                    .where("group != lead.group").where(reachable("size", "place", "lead.size", "lead.place"))
-                    .select(F.least("lead.key", "key").alias("a"), F.greatest("lead.key", "key").alias("b")).distinct()
+        offers = (opened.join(opened.groupBy("token").agg(F.min(lead).alias("lead")), "token")
+                  .where("group != lead.group").where(reachable("size", "place", "lead.size", "lead.place"))
+                  .select("key", F.col("lead.key").alias("lead")).distinct())
+        offers = (offers.join(parities.alias("l"), F.col("lead") == F.col("l.key"))
+                  .join(parities.alias("r"), offers["key"] == F.col("r.key")).where(may_link)
+                  .groupBy(offers["key"]).agg(F.min("lead").alias("low"), F.max("lead").alias("high")))
+        proposed = (offers.select("key", F.explode(F.array("low", "high")).alias("lead"))
+                    .select(F.least("lead", "key").alias("a"), F.greatest("lead", "key").alias("b")).distinct()
                     .join(tested, ["a", "b"], "left_anti").checkpoint())
         found = linked_pairs(proposed, texts_of(proposed), percent).checkpoint()
-        if found.isEmpty():
-            break
         links, tested = links.union(found), tested.union(proposed)
         groups = components(links).select(F.col("node").alias("key"), F.col("component").alias("joined"))
         matrix = opened.join(groups, "key", "left").withColumn("group", F.coalesce("joined", "key")).drop("joined")
         wide = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
         opened = matrix.join(wide.select("token"), "token").checkpoint()
+        if found.count() * FEW_LINKS < opened.count():
+            break
 
+    opened = opened.join(parities.drop("size"), "key")
     left, right = opened.alias("l"), opened.alias("r")
     across = (left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l.key") < F.col("r.key"))
                         & (F.col("l.group") != F.col("r.group"))
-                        & reachable("l.size", "l.place", "r.size", "r.place"))
+                        & reachable("l.size", "l.place", "r.size", "r.place") & may_link)
               .select(F.col("l.key").alias("a"), F.col("r.key").alias("b")).distinct()
               .join(tested, ["a", "b"], "left_anti").checkpoint())
     links = links.union(linked_pairs(across, texts_of(across), percent))
