@@ -27,28 +27,69 @@ from wattline.sources.tables import read_table
 FREQUENT_WORDS = 1 << 18
 #: Training documents, at most, whose words weight the pieces.
 PIECE_DOCUMENTS = 2_000
-PIECE_ROUNDS = 4
+PIECE_ROUNDS = 6
+PIECE_WORDS = 10_000
+#: Bytes, at most, of a piece that is used.
+PIECE_BYTES = 12
 #: Taken off the count of each seen word, for words never seen.
 DISCOUNT = 0.75
-UNKNOWN = math.log(1e-10)
+START = "▁"
+KEY_BASE = 0x9E3779B97F4A7C15
+UNKNOWN = math.log(1e-5)
 #: Token that ends each text. No word has this hash but by chance.
 END = np.array([0x1234567890ABCDEF], dtype=np.uint64)
 
 
-def word_log_probability(word: str, pieces: dict[str, float], longest: int) -> float:
-    """Natural log of the summed probability of all segmentations, by forward recursion.
-
-    A single character outside the vocabulary is a piece of probability 1e-10.
-    """
-    word = "▁" + word
-    reached = [0.0]
-    for end in range(1, len(word) + 1):
-        ways = [reached[start] + pieces[word[start:end]] for start in range(max(0, end - longest), end) if word[start:end] in pieces]
-        if word[end - 1] not in pieces:
-            ways.append(reached[end - 1] + UNKNOWN)
-        top = max(ways)
-        reached.append(top + math.log(sum(math.exp(way - top) for way in ways)))
-    return reached[-1]
+class Speller:
+    """Log-probability of words, summed over all their segmentations, for many words at once."""
+
+    def __init__(self, pieces: dict[str, float]) -> None:
+        self.tables = []
+        for opening in (True, False):
+            own = {piece.removeprefix(START).encode(): score for piece, score in pieces.items() if piece.startswith(START) == opening}
+            keys = np.array([self._key(piece) for piece in own], dtype=np.uint64)
+            order = np.argsort(keys)
+            self.tables.append((keys[order], np.array(list(own.values()), dtype=np.float64)[order]))
+        self.longest = max(len(piece.removeprefix(START).encode()) for piece in pieces)
+        self.bare = pieces.get(START, UNKNOWN)
+
+    @staticmethod
+    def _key(piece: bytes) -> int:
+        key = 0
+        for byte in piece:
+            key = (key * KEY_BASE + byte + 1) % (1 << 64)
+        return key
+
+    def _scores(self, opening: bool, keys: np.ndarray) -> np.ndarray:
+        own, scores = self.tables[0 if opening else 1]
+        at = np.minimum(np.searchsorted(own, keys), len(own) - 1)
+        return np.where(own[at] == keys, scores[at], -np.inf)
+
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        """Forward recursion in log space, over all words of one length together.
+
+        A word opens with a piece that carries the mark of a word start, or with
+        the mark alone. A byte that is no piece counts as one of low probability.
+        """
+        results, lengths = np.zeros(len(words)), np.array([len(word) for word in words])
+        for n in np.unique(lengths):
+            same = np.flatnonzero(lengths == n)
+            letters = np.frombuffer(b"".join(words[k] for k in same), dtype=np.uint8).reshape(len(same), n).T.astype(np.uint64) + np.uint64(1)
+            reached = np.full((n + 1, len(same)), -np.inf)
+            for start in range(n):
+                before = np.full(len(same), self.bare) if start == 0 else reached[start]
+                keys = np.zeros(len(same), dtype=np.uint64)
+                for end in range(start, min(n, start + self.longest)):
+                    keys = keys * np.uint64(KEY_BASE) + letters[end]
+                    score = self._scores(False, keys)
+                    if end == start:
+                        score = np.maximum(score, UNKNOWN)
+                    way = before + score
+                    if start == 0:
+                        way = np.logaddexp(way, self._scores(True, keys))
+                    reached[end + 1] = np.logaddexp(reached[end + 1], way)
+            results[same] = reached[n]
+        return results
 
 
 def fit_pieces(scores: dict[str, float], words: list[str]) -> dict[str, float]:
@@ -64,7 +105,7 @@ def fit_pieces(scores: dict[str, float], words: list[str]) -> dict[str, float]:
     for _ in range(PIECE_ROUNDS):
         counts = defaultdict(float, {piece: 0.01 * count for piece, count in start.items()})
         for word in words:
-            word = "▁" + word[:64]
+            word = START + word[:64]
             n = len(word)
             arcs = [(a, b, math.exp(pieces[word[a:b]])) for b in range(1, n + 1) for a in range(max(0, b - longest), b) if word[a:b] in pieces]
             ahead, behind = [1.0] + [0.0] * n, [0.0] * n + [1.0]
@@ -86,14 +127,27 @@ def vocabulary(path: str) -> dict[str, float]:
     """Pieces and scores of a subword vocabulary file, without control and byte pieces."""
     model = SentencePieceProcessor(model_file=path)
     return {model.id_to_piece(k): model.get_score(k) for k in range(model.get_piece_size())
-            if not (model.is_control(k) or model.is_byte(k) or model.is_unknown(k))}
+            if not (model.is_control(k) or model.is_byte(k) or model.is_unknown(k)) and len(model.id_to_piece(k).encode()) <= PIECE_BYTES}
 
 
-def _count_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _word_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each distinct token of a batch, its count in training texts, and its spelling."""
     for batch in batches:
-        hashes = np.concatenate([np.append(word_hashes((text or b"").lower()), END) for text in batch["text"]])
-        tokens, times = np.unique(hashes, return_counts=True)
-        yield pd.DataFrame({"token": signed(tokens), "times": times})
+        texts = [(text or b"").lower() for text in batch["text"]]
+        hashes = [np.append(word_hashes(text), END) for text in texts]
+        sizes = np.array([len(x) for x in hashes])
+        tokens, first, own = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        times = np.bincount(own, np.repeat(batch["training"].to_numpy(dtype=np.float64), sizes), minlength=len(tokens))
+        ends = np.cumsum(sizes)
+        order, words, held = np.argsort(first), [b""] * len(tokens), -1
+        for k in order:
+            text = int(np.searchsorted(ends, first[k], side="right"))
+            if text != held:
+                held, bounds = text, word_bounds(texts[text])
+            place = first[k] - (ends[text] - sizes[text])
+            if place < len(bounds[0]):
+                words[k] = texts[text][bounds[0][place]:bounds[1][place]]
+        yield pd.DataFrame({"token": signed(tokens), "times": times.astype(np.int64), "word": words})
 
 
 def score_texts(documents: DataFrame, training: Column, vocabulary_path: str) -> DataFrame:
@@ -107,62 +161,52 @@ def score_texts(documents: DataFrame, training: Column, vocabulary_path: str) ->
     """
     spark = documents.sparkSession
     documents = documents.select("doc_id", F.col("text").cast("binary").alias("text"), training.alias("training"))
-    learned = documents.where("training").select("text")
-    counts = (learned.mapInPandas(_count_rows, "token long, times long")
-              .groupBy("token").agg(F.sum("times").alias("times")).checkpoint())
-    sums = counts.agg(F.count("*"), F.coalesce(F.sum("times"), F.lit(0)), F.coalesce(F.sum(F.expr("least(times, 1)")), F.lit(0))).first()
-    distinct, total = int(sums[0]), int(sums[1])
-    top = counts.orderBy(F.desc("times"), "token").limit(FREQUENT_WORDS).toArrow().to_pandas().sort_values("token")
-
     parts = 1 << 30
-    texts = documents.where("training").where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < int(min(
-        1.0, PIECE_DOCUMENTS / max(1, documents.count())) * parts)).select("text").toArrow()["text"].to_pylist()
-    words = sorted({word for text in texts for word in (text or b"").lower().split()})
-    pieces = fit_pieces(vocabulary(vocabulary_path), [word.decode() for word in words[::max(1, len(words) // 20_000)]])
-    shared = spark.sparkContext.broadcast((top["token"].to_numpy(), top["times"].to_numpy(), pieces, max(map(len, pieces))))
+    share = min(1.0, PIECE_DOCUMENTS / max(1, documents.count()))
+    texts = documents.where("training").where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < int(share * parts)).select("text").toArrow()
+    sample = sorted({word for text in texts["text"].to_pylist() for word in (text or b"").lower().split()})
+    pieces = fit_pieces(vocabulary(vocabulary_path), [word.decode() for word in sample[::max(1, len(sample) // PIECE_WORDS)]])
+    speller = spark.sparkContext.broadcast(Speller(pieces))
+
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"token": batch["token"], "times": batch["times"],
+                                "spelling": np.where(batch["token"] == signed(END)[0], 0.0, np.exp(speller.value(list(batch["word"]))))})
+
+    words = (documents.select("text", "training").mapInPandas(_word_rows, "token long, times long, word binary")
+             .groupBy("token").agg(F.sum("times").alias("times"), F.min("word").alias("word"))
+             .mapInPandas(spell, "token long, times long, spelling double").checkpoint())
+    distinct, total = words.agg(F.count_if(F.col("times") > 0), F.coalesce(F.sum("times"), F.lit(0))).first()
     unseen = DISCOUNT * distinct / total if total else 1.0
-    places = max(1, total)
     per_token = math.log10(total + distinct + 1)
+    words = words.select("token", F.when(F.col("times") > 0, 1).otherwise(0).alias("known"), (F.log10(F.col("times") + 1) - per_token).alias("base"), F.log10(
+        F.greatest(F.col("times") - DISCOUNT, F.lit(0.0)) / max(1, total) + unseen * F.greatest("spelling", F.lit(1e-300))).alias("model"), "times")
+    top = words.orderBy(F.desc("times"), "token").limit(FREQUENT_WORDS).toArrow().to_pandas().sort_values("token")
+    frequent = spark.sparkContext.broadcast([top[name].to_numpy() for name in ("token", "known", "base", "model")])
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent, times, pieces, longest = shared.value
-        spelled = np.full(len(frequent), np.nan)
-        spell = lru_cache(maxsize=200_000)(lambda word: word_log_probability(word.decode(errors="replace"), pieces, longest))
+        own, known, base, model = frequent.value
         for batch in batches:
-            found = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                text = (text or b"").lower()
-                starts, ends = word_bounds(text)
-                tokens, first, n = np.unique(np.append(signed(word_hashes(text)), signed(END)), return_index=True, return_counts=True)
-                at = np.minimum(np.searchsorted(frequent, tokens), max(0, len(frequent) - 1))
-                held = frequent[at] == tokens if len(frequent) else np.zeros(len(tokens), dtype=bool)
-                spelling = np.full(len(tokens), -np.inf)
-                spelling[held] = spelled[at[held]]
-                for k in np.flatnonzero(np.isnan(spelling) | ~held):
-                    spelling[k] = spell(text[starts[first[k]]:ends[first[k]]]) if first[k] < len(starts) else -np.inf
-                spelled[at[held]] = spelling[held]
-                seen = times[at[held]]
-                likely = (seen - DISCOUNT) / places + unseen * np.exp(spelling[held])
-                found.append(pd.DataFrame({
-                    "doc_id": doc_id, "token": np.append(tokens[~held], 0), "n": np.append(n[~held], 0),
-                    "spelling": np.append(np.exp(np.maximum(spelling[~held], -700)), 0.0),
-                    "n_tokens": np.append(np.zeros((~held).sum(), np.int64), n.sum()),
-                    "n_known": np.append(np.zeros((~held).sum(), np.int64), n[held].sum()),
-                    "base_score": np.append(np.zeros((~held).sum()), n[held] @ (np.log10(seen + 1) - per_token)),
-                    "score": np.append(np.zeros((~held).sum()), n[held] @ np.log10(likely))}))
-            if found:
-                yield pd.concat(found)
-
-    scored = documents.mapInPandas(rows, "doc_id long, token long, n long, spelling double, n_tokens long, n_known long, "
-                                         "base_score double, score double")
-    ready = scored.where("n = 0").drop("token", "n", "spelling")
-    seen = F.coalesce("times", F.lit(0))
-    likely = F.greatest(seen - DISCOUNT, F.lit(0.0)) / places + unseen * F.col("spelling")
-    rare = scored.where("n > 0").join(counts, "token", "left").select(
-        "doc_id", F.lit(0).cast("long").alias("n_tokens"), F.when(seen > 0, F.col("n")).otherwise(0).alias("n_known"),
-        (F.col("n") * (F.log10(seen + 1) - per_token)).alias("base_score"), (F.col("n") * F.log10(likely)).alias("score"))
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    return ready.unionByName(rare).groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in names)).select(
+            totals, rare = [], []
+            for text in batch["text"]:
+                tokens, n = np.unique(np.append(signed(word_hashes((text or b"").lower())), signed(END)), return_counts=True)
+                at = np.minimum(np.searchsorted(own, tokens), len(own) - 1)
+                held = own[at] == tokens
+                at, times = at[held], n[held]
+                totals.append((n.sum(), times @ known[at], times @ base[at], times @ model[at]))
+                rare.append((tokens[~held], n[~held]))
+            yield pd.DataFrame(totals, columns=["n_tokens", "n_known", "base_score", "score"]).assign(doc_id=batch["doc_id"], token=batch["doc_id"], n=0)
+            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(t) for t, _ in rare]), "token": np.concatenate([t for t, _ in rare]),
+                                "n": np.concatenate([n for _, n in rare]), "n_tokens": 0, "n_known": 0, "base_score": 0.0, "score": 0.0})
+
+    scored = documents.select("doc_id", "text").mapInPandas(
+        rows, "doc_id long, token long, n long, n_tokens long, n_known long, base_score double, score double")
+    # Rows of totals carry n = 0, so whatever their token meets adds nothing to them.
+    n, names = F.col("n"), ["n_tokens", "n_known", "base_score", "score"]
+    joined = scored.join(words, "token", "left").select(
+        "doc_id", "n_tokens", *((F.col(name) + n * F.coalesce(F.col(column), F.lit(0))).alias(name)
+                                for name, column in zip(names[1:], ("known", "base", "model"), strict=True)))
+    return joined.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in names)).select(
         "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -24,7 +24,7 @@ BAD, GOOD, NONE = 0, 1, 2
 LABELLERS = 9
 FEATURES = 1 << 16
 #: Documents that the linear scorer is fitted on at most; the vote statistics cover all.
-TRAINING_DOCUMENTS = 8_000
+TRAINING_DOCUMENTS = 5_000
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>{}[]=\\^~"))
 CAPITALS = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 SHOUTS = np.isin(np.arange(256), list(b"!?"))
@@ -86,7 +86,7 @@ def posterior(patterns: np.ndarray, prior: float, chance: np.ndarray) -> np.ndar
 
 
 def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Cells and values of a text's hashed features: word shares, first and last bytes of words, variety, length."""
+    """Cells and values of a text's hashed features: word shares, first and last bytes of words, variety, length and votes."""
     text = text or b""
     hashes = word_hashes(text.lower())
     n = max(1, len(hashes))
@@ -95,12 +95,13 @@ def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(text, dtype=np.uint8)
     firsts, first_times = np.unique(raw[starts] >> 4, return_counts=True)
     lasts, last_times = np.unique(raw[ends - 1], return_counts=True)
-    cells = [np.arange(3), 16 + firsts, 64 + lasts.astype(np.int64), 512 + (values % np.uint64(FEATURES - 512)).astype(np.int64)]
-    return np.concatenate(cells), np.concatenate([[1, len(values) / n, min(1, n / 50)], first_times / n, 2 * last_times / n,
+    marks = 3 * np.arange(LABELLERS) + votes(text)
+    cells = [np.arange(3), 320 + marks, 16 + firsts, 64 + lasts.astype(np.int64), 512 + (values % np.uint64(FEATURES - 512)).astype(np.int64)]
+    return np.concatenate(cells), np.concatenate([[1, len(values) / n, min(1, n / 50)], np.ones(LABELLERS), first_times / n, 2 * last_times / n,
                                                   np.sqrt(times / n) / 4])
 
 
-def fit_scorer(texts: list[bytes], labels: np.ndarray, rounds: int = 100) -> np.ndarray:
+def fit_scorer(texts: list[bytes], labels: np.ndarray, rounds: int = 60) -> np.ndarray:
     """Weights of a logistic scorer fitted to soft labels, by gradient steps of adapted size."""
     weights, slopes = np.zeros(FEATURES), np.full(FEATURES, 1e-8)
     if not texts:
