@@ -144,12 +144,12 @@ def score_quality(documents: DataFrame, training_documents: int = TRAINING_DOCUM
     share = min(1.0, training_documents / max(1.0, counts.sum()))
     sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < int(share * parts)).select("text").toArrow()
     texts = [text for text in sample["text"].to_pylist() if text]
-    labels = posterior(np.array([votes(text) for text in texts]).reshape(-1, LABELLERS), prior, chance)
+    labels = posterior(np.array([votes(text) for text in texts], dtype=np.int64).reshape(-1, LABELLERS), prior, chance)
     weights = documents.sparkSession.sparkContext.broadcast(fit_scorer(texts, labels))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = posterior(np.array([votes(text) for text in batch["text"]]).reshape(-1, LABELLERS), prior, chance)
+            found = posterior(np.array([votes(text) for text in batch["text"]], dtype=np.int64).reshape(-1, LABELLERS), prior, chance)
             sums = [float(weights.value[cells] @ values) for cells, values in map(features, batch["text"])]
             blank = np.array([not (text and text.strip()) for text in batch["text"]], dtype=bool)
             quality = np.where(blank, 0.0, 1 / (1 + np.exp(-np.clip(np.array(sums), -30, 30))))

@@ -28,9 +28,11 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.llm.cells import bit_table, may_hold
 from wattline.llm.components import components
 from wattline.llm.words import mixed, signed, window_hashes, word_hashes
 from wattline.sources.tables import read_table
@@ -144,7 +146,7 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
                                 "key": [set_key(s) for s in sets], **dict(zip(PARITY, bits.T, strict=True))})
 
-    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rarest(batches: Iterator[pd.DataFrame], wanted: Broadcast | None = None) -> Iterator[pd.DataFrame]:
         for batch in batches:
             tokens, keys, sizes, places = [], [], [], []
             for text in batch["text"]:
@@ -153,10 +155,14 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
                     continue
                 needed = math.ceil(len(found) * percent / 100)
                 first = np.argsort(order.value[found >> shift], kind="stable")[:len(found) - needed + 1]
-                tokens.append(signed(found[first]))
-                keys.append(np.full(len(first), set_key(found)))
-                sizes.append(np.full(len(first), len(found)))
-                places.append(np.arange(len(first)))
+                rare, place = signed(found[first]), np.arange(len(first))
+                if wanted:
+                    place = np.flatnonzero(may_hold(wanted.value, rare))
+                    rare = rare[place]
+                tokens.append(rare)
+                keys.append(np.full(len(rare), set_key(found)))
+                sizes.append(np.full(len(rare), len(found)))
+                places.append(place)
             if tokens:
                 yield pd.DataFrame({"token": np.concatenate(tokens), "key": np.concatenate(keys),
                                     "size": np.concatenate(sizes), "place": np.concatenate(places)})
@@ -166,17 +172,27 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     parities = members.where("n_shingles > 0").groupBy("key").agg(
         F.first("n_shingles").alias("size"), *(F.first(c).alias(c) for c in PARITY))
 
-    entries = documents.select("text").mapInPandas(rarest, "token long, key long, size int, place int")
-    several = entries.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    shared = entries.join(several.select("token"), "token").distinct().checkpoint()
+    entry = "token long, key long, size int, place int"
+    every = documents.select("text").mapInPandas(rarest, entry).select("token", F.shiftright("key", 32).cast("int").alias("part"))
+    several = (every.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+               .where("low < high").select("token").checkpoint())
+    wanted = spark.sparkContext.broadcast(bit_table(several, F.col("token")))
+    entries = documents.select("text").mapInPandas(lambda batches: rarest(batches, wanted), entry)
+    shared = entries.join(several, "token").distinct().checkpoint()
 
     def reachable(size_a: str, place_a: str, size_b: str, place_b: str) -> F.Column:
         """Whether two sets that first meet at these places can still overlap enough."""
         return F.expr(f"least({size_a} - {place_a}, {size_b} - {place_b}) * {100 + percent} >= ({size_a} + {size_b}) * {percent}")
 
     def texts_of(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(nodes, "key")
-        return documents.join(wanted, "doc_id").select("key", "text").dropDuplicates(["key"])
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(nodes, "key").checkpoint()
+        held = spark.sparkContext.broadcast(bit_table(wanted, F.col("doc_id")))
+
+        def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield batch[may_hold(held.value, batch["doc_id"].to_numpy())]
+
+        return documents.mapInPandas(possible, documents.schema).join(wanted, "doc_id").select("key", "text").dropDuplicates(["key"])
 
     apart = " + ".join(f"bit_count(l.{c} ^ r.{c})" for c in PARITY)
     may_link = F.expr(f"(l.size + r.size - ({apart})) * {100 + percent} >= 2 * (l.size + r.size) * {percent}")
