@@ -62,12 +62,12 @@ def votes(text: bytes | None) -> list[int]:
 def labeller_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[float, np.ndarray]:
     """Prior probability of good, and ``P(vote | class)`` per labeller, by expectation maximisation.
 
-    ``patterns`` has one row of votes per distinct pattern. The start takes
-    labellers to be right more often than wrong, which settles which class is
-    called good; pseudo-counts keep every chance above zero.
+    ``patterns`` has one row of votes per distinct pattern. The start takes bad
+    votes to be rare on good texts, and each kind of junk to move only some
+    labellers; it settles which class is called good. Pseudo-counts keep every chance above zero.
     """
     seen = np.eye(3)[patterns]
-    chance = np.tile([[0.5, 0.2, 0.3], [0.05, 0.75, 0.2]], (LABELLERS, 1, 1))
+    chance = np.tile([[0.25, 0.6, 0.15], [0.01, 0.85, 0.14]], (LABELLERS, 1, 1))
     prior = 0.8
     for _ in range(rounds):
         good = posterior(patterns, prior, chance)
