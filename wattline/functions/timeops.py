@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: First and last epoch millisecond that a timestamp holds.
+YEARS_1_TO_9999_MS = (-62135596800000, 253402300799999)
+
 
 def epoch_ntz() -> Column:
     """The Unix epoch as a TIMESTAMP_NTZ literal."""
@@ -51,8 +54,8 @@ def wall_to_instant(wall: Column, zone: str) -> Column:
 
 
 def epoch_ms_to_wall(ms: Column, zone: str) -> Column:
-    """Wall clock in ``zone`` of epoch milliseconds, millisecond precision kept."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ntz_from_micros(ms * F.lit(1000)))
+    """Wall clock in ``zone`` of epoch milliseconds, millisecond precision kept; null outside the years 1 to 9999."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ntz_from_micros(F.when(ms.between(*YEARS_1_TO_9999_MS), ms) * F.lit(1000)))
 
 
 def utc_date(ts: Column) -> Column:
@@ -100,7 +103,10 @@ def week_of_month(d: Column) -> Column:
 def epoch_number_to_micros(value: Column, unit_is_ms: Column) -> Column:
     """Epoch microseconds of a decimal epoch value in seconds or milliseconds.
 
-    ``value`` is a DECIMAL column; fractions below a microsecond are cut.
+    ``value`` is a DECIMAL column; fractions below a microsecond are
+    cut, and times outside the years 1 to 9999 are null.
     """
     scaled = F.when(unit_is_ms, value * F.lit(1000)).otherwise(value * F.lit(1000000))
-    return F.floor(scaled).cast("bigint")
+    micros = F.floor(scaled).try_cast("bigint")
+    low, high = YEARS_1_TO_9999_MS
+    return F.when(micros.between(low * 1000, high * 1000), micros)

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from .records import escape_surrogates
+
 # Ship this module's helpers with the UDFs that call them, so executors need
 # no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -108,7 +110,7 @@ def nest_record(keys, values, sep: str = "_") -> str:
         for part in p[:-1]:
             node = node.setdefault(part, {})
         node[p[-1]] = json.loads(v) if v is not None else None
-    return json.dumps(_listify(tree), ensure_ascii=False, separators=(",", ":"))
+    return escape_surrogates(json.dumps(_listify(tree), ensure_ascii=False, separators=(",", ":")))
 
 
 def nest_leaves(leaves: Column, sep: str = "_") -> Column:

@@ -11,33 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import is_json_number, is_json_string
-from ..session import spread
 from .once import evaluate_once
 
 # Standard base64 alphabet in groups of four, padded, nothing else.
 STRICT_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
-_JSON_SPACE = " \t\n\r"
-
-
 def json_value(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; null unless the text is one JSON value.
+    """Parse JSON text into a VARIANT; null unless the text is exactly one JSON value.
 
-    ``try_parse_json`` rejects invalid text, duplicate member names and
-    bare NaN, but stops after the first value; the check on the closing
-    character catches text left over after an object, list or string.
+    ``try_parse_json`` rejects invalid text, duplicate member names and bare
+    NaN, but stops after the first value. The text is therefore parsed as the
+    only item of a list and as the only member of an object: text with anything
+    after its first value breaks at least one of the two.
     """
-    v = F.try_parse_json(text)
-    stripped = F.btrim(text, F.lit(_JSON_SPACE))
-    first = F.substring(stripped, 1, 1)
-    last = F.substring(stripped, -1, 1)
-    closes = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', (last == '"') & (F.length(stripped) > 1))
-        .otherwise(F.lit(True))
-    )
-    return F.when(closes, v)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(listed.isNotNull(), F.try_variant_get(member, "$.value", "variant"))
 
 
 def decode_base64_json(df: DataFrame, data: str = "data") -> DataFrame:
@@ -106,7 +95,7 @@ def explode_payload_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     arrival order), ``payload`` (the parsed VARIANT) and the ``keep`` columns.
     Payloads that are not valid JSON objects give no rows.
     """
-    parsed = evaluate_once(spread(parsed).select("seq", *keep, "data"), {"payload": json_value(F.col("data"))})
+    parsed = evaluate_once(parsed.select("seq", *keep, "data"), {"payload": json_value(F.col("data"))})
     return (
         parsed.select("seq", *keep, "payload")
         .where(object_members(F.col("payload")).isNotNull())
@@ -132,7 +121,7 @@ def payload_long(parsed: DataFrame) -> DataFrame:
     """
     cols = json_value(F.col("data")).try_cast("map<string,map<string,variant>>")
     return (
-        evaluate_once(spread(parsed).select("seq", "data"), {"cols": cols})
+        evaluate_once(parsed.select("seq", "data"), {"cols": cols})
         .where(F.col("cols").isNotNull())
         .select("seq", F.explode("cols").alias("column", "labels"))
         .select("seq", "column", F.explode("labels").alias("label", "value"))

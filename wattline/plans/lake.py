@@ -27,20 +27,15 @@ def lake(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "lake_readings")
 
 
-def epoch_range(df: DataFrame, lo_s: int, hi_s: int, ingest_slack_days: int | None = None) -> DataFrame:
+def epoch_range(df: DataFrame, lo_s: int, hi_s: int) -> DataFrame:
     """Rows whose ``timestamp`` lies in [lo_s, hi_s] epoch seconds, inclusive.
 
     The bounds are constants, so the comparison on the bare column reaches
-    the Parquet reader as pushed filters. With ``ingest_slack_days`` the scan
-    also prunes ``date_extracted`` partitions that end before the range.
+    the Parquet reader as pushed filters.
     """
     lo = F.timestamp_seconds(F.lit(lo_s))
     hi = F.timestamp_seconds(F.lit(hi_s))
-    out = df.where((F.col("timestamp") >= lo) & (F.col("timestamp") <= hi))
-    if ingest_slack_days is not None:
-        first = (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=lo_s) - dt.timedelta(days=ingest_slack_days))
-        out = out.where(F.col("date_extracted") >= F.lit(first.strftime("%Y%m%d")))
-    return out
+    return df.where((F.col("timestamp") >= lo) & (F.col("timestamp") <= hi))
 
 
 def conform(df: DataFrame, columns, types: dict[str, str]) -> DataFrame:

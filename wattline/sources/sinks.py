@@ -11,6 +11,7 @@ schema on read.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,9 @@ CSV_OPTIONS = {
 }
 
 
+BATCH_PARTITION = "append_batch"
+
+
 def with_comments(df: DataFrame, comments: dict[str, str] = LAKE_COMMENTS) -> DataFrame:
     """Attach each known column's description as its schema comment."""
     for name in df.columns:
@@ -50,17 +54,22 @@ def with_comments(df: DataFrame, comments: dict[str, str] = LAKE_COMMENTS) -> Da
     return df
 
 
-def lake_append(df: DataFrame, path: str) -> None:
-    """Append one batch (one extraction date) of typed rows to the lake at ``path``."""
-    (with_comments(df).write.mode("overwrite")
+def lake_append(df: DataFrame, path: str, batch: str | None = None) -> None:
+    """Append one batch of typed rows to the lake at ``path``.
+
+    Rows go below their extraction date, in a folder of the batch. Writing the
+    same ``batch`` again replaces its own rows only; without a name every call
+    is a new batch.
+    """
+    (with_comments(df).withColumn(BATCH_PARTITION, F.lit(batch or uuid.uuid4().hex)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy")
-     .partitionBy(LAKE_PARTITION).parquet(path))
+     .partitionBy(LAKE_PARTITION, BATCH_PARTITION).parquet(path))
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """The lake table with all columns ever written; older rows read null in new ones."""
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+    df = spark.read.option("mergeSchema", "true").parquet(path).drop(BATCH_PARTITION)
     return df.withColumn(LAKE_PARTITION, F.col(LAKE_PARTITION).cast("string"))
 
 
