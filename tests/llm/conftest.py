@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from wattline.session import work_root
+
 
 @pytest.fixture(scope="session")
 def texts(spark):
@@ -14,3 +16,9 @@ def texts(spark):
                                      "doc_id long, text string, lang string, source string, n_chars long, size string").repartition(3)
 
     return build
+
+
+@pytest.fixture(scope="session", autouse=True)
+def work_folder(spark):
+    """Operators checkpoint; a session without a work folder gets its own for the test."""
+    return work_root(spark)
