@@ -145,15 +145,19 @@ VOLTAGE_POINTS = (
 )
 
 
-def voltage_points(df: DataFrame, va: str, vb: str, vc: str, keep: tuple[str, ...]) -> DataFrame:
+def voltage_points(df: DataFrame, va: str, vb: str, vc: str, keep: tuple[str, ...],
+                   more: tuple[tuple[str, Column, str], ...] = ()) -> DataFrame:
     """Four long-format points per row: three phase voltages and the unbalance.
 
+    ``more`` adds points of the same row, as (name, value, unit).
+
     Output columns: ``keep`` + metric_name, value, unit.
     """
     a, b, c = F.col(va), F.col(vb), F.col(vc)
     vuc = voltage_unbalance_abs(a, b, c)
     pairs = [(F.lit(name), val, F.lit(unit))
              for (name, unit), val in zip(VOLTAGE_POINTS, (a, b, c, vuc))]
+    pairs += [(F.lit(name), val, F.lit(unit)) for name, val, unit in more]
     points = F.array(*(F.struct(n.alias("metric_name"), v.cast("double").alias("value"),
                                 u.alias("unit")) for n, v, u in pairs))
     return df.select(*keep, F.inline(points))

@@ -9,6 +9,7 @@ nested objects into columns while exploding lists into rows.
 from __future__ import annotations
 
 import json
+import math
 import sys
 
 import pandas as pd
@@ -16,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from .records import escape_surrogates
 
@@ -134,8 +136,6 @@ def nest_leaves(leaves: Column, sep: str = "_") -> Column:
 # ---------------------------------------------------------------------------
 
 def _expand_struct(name: str, col: Column, dtype, depth: int, max_depth: int, sep: str, out: list):
-    from pyspark.sql.types import ArrayType, MapType, StructType
-
     if isinstance(dtype, StructType) and depth < max_depth:
         fields = dtype.fields
         if len(fields) == 1 and not isinstance(fields[0].dataType, (StructType, ArrayType, MapType)):
@@ -151,46 +151,73 @@ def _expand_struct(name: str, col: Column, dtype, depth: int, max_depth: int, se
         out.append((name, col, dtype))
 
 
-def explode_nested(df: DataFrame, column: str, max_depth: int = 3, max_items: int = 3,
+def text_leaves(found: str) -> DataType:
+    """The type that ``schema_of_variant_agg`` found, with text for every value that is no object or list.
+
+    Members that are of different kinds in different records are kept as JSON text.
+    """
+    def texts(dtype: DataType) -> DataType:
+        if isinstance(dtype, StructType) and dtype.fields:
+            return StructType([StructField(f.name, texts(f.dataType)) for f in dtype.fields])
+        return ArrayType(texts(dtype.elementType)) if isinstance(dtype, ArrayType) else StringType()
+
+    return texts(DataType.fromDDL(found.replace("OBJECT<", "STRUCT<")))
+
+
+def _distinct_names(columns: list) -> list:
+    """Number the later ones of columns with the same name."""
+    seen: set = set()
+    out = []
+    for name, *rest in columns:
+        free = next(n for n in (name, *(f"{name}_{k}" for k in range(2, len(columns) + 2))) if n.lower() not in seen)
+        seen.add(free.lower())
+        out.append((free, *rest))
+    return out
+
+
+def explode_nested(df: DataFrame, column: str, max_depth: float = math.inf, max_items: int | None = None,
                    sep: str = "_", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Struct fields become columns and list items become rows.
 
-    Structs are expanded up to ``max_depth`` levels; deeper values are kept
-    as JSON text. Lists are exploded into rows up to ``max_items`` items;
+    Structs are expanded at all levels, or up to ``max_depth``; deeper values
+    are then kept as JSON text. All list items, or up to ``max_items``, become rows;
     sibling lists are exploded together (item i of each list on row i, never
     all pairs). Items past ``max_items`` are kept, as JSON text in a
     ``<list>_rest`` column, so no value is lost. A record whose lists are all
     empty or null gives one row.
     """
-    from pyspark.sql.types import ArrayType
-
     level = 0
     current = df.select(*keep, F.col(column).alias("_root"))
     expanded: list = []
     _expand_struct("", F.col("_root"), df.schema[column].dataType, 0, max_depth, sep, expanded)
     while True:
+        expanded = _distinct_names(expanded)
         lists = [(n, c, t) for n, c, t in expanded if isinstance(t, ArrayType)]
         if not lists:
             break
         scalars = [(n, c) for n, c, t in expanded if not isinstance(t, ArrayType)]
-        sizes = [F.least(F.coalesce(F.size(c), F.lit(0)), F.lit(max_items)) for _, c, _ in lists]
+        sizes = [F.coalesce(F.size(c), F.lit(0)) for _, c, _ in lists]
+        if max_items is not None:
+            sizes = [F.least(size, F.lit(max_items)) for size in sizes]
         n_rows = F.greatest(*sizes, F.lit(0)) if len(sizes) > 1 else F.greatest(sizes[0], F.lit(0))
         idx = f"_item{level}"
         cols = [F.col(k) for k in keep]
         cols += [c.alias(n) for n, c in scalars]
         for n, c, _ in lists:
             cols.append(c.alias(n))
-            cols.append(F.when(F.size(c) > max_items,
-                               F.to_json(F.slice(c, max_items + 1, 1 << 30))).alias(f"{n}{sep}rest"))
+            if max_items is not None:
+                cols.append(F.when(F.size(c) > max_items,
+                                   F.to_json(F.slice(c, max_items + 1, 1 << 30))).alias(f"{n}{sep}rest"))
         cols.append(F.explode_outer(F.when(n_rows > 0, F.sequence(F.lit(0), n_rows - 1))).alias(idx))
         current = current.select(*cols)
         new: list = []
         done = set(keep)
         for n, _, t in expanded:
             if isinstance(t, ArrayType):
-                item = F.when(F.col(idx) < F.lit(max_items), F.try_element_at(F.col(n), F.col(idx) + 1))
+                item = F.try_element_at(F.col(n), F.col(idx) + 1)
                 _expand_struct(n, item, t.elementType, 1, max_depth, sep, new)
-                new.append((f"{n}{sep}rest", F.col(f"{n}{sep}rest"), None))
+                if max_items is not None:
+                    new.append((f"{n}{sep}rest", F.col(f"{n}{sep}rest"), None))
             else:
                 new.append((n, F.col(n), t))
         expanded = [(n, c, t) for n, c, t in new if n not in done]

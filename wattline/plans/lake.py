@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from ..columns import (ACTIVE_POWERS, CURRENTS, LAKE_COLUMNS, LOCAL_ZONE, POWER_FACTORS,
                        REPLAY_COLUMNS, SERVING_KEY, SERVING_TYPES, VOLTAGES)
 from ..functions.hashing import content_hash
-from ..functions.timeops import instant_to_wall, utc_date
+from ..functions.timeops import calendar_parts, instant_to_wall, utc_date
 from ..operators import alarms, enrich, metrics
 from ..operators.nesting import nest_columns
-from ..session import fresh_dir
+from ..session import fresh_dir, work_root
 from ..sources import sinks
+from ..sources.serving_table import change_rows
 from ..sources.tables import read_table
 from . import stored
 from .serving import capacity_table
@@ -91,9 +92,14 @@ def insert_if_absent(incoming: DataFrame, stored_rows: DataFrame) -> DataFrame:
     return incoming.join(stored_keys(stored_rows), list(SERVING_KEY), "left_anti")
 
 
-def lake_incoming(raw: DataFrame) -> DataFrame:
-    """Lake rows with a measurement time, keyed by Lagos wall clock, latest ingest per key."""
-    return latest_ingest(local_key(raw.where(F.col("timestamp").isNotNull())))
+def lake_incoming(raw: DataFrame, stored_rows: DataFrame) -> DataFrame:
+    """Serving rows for the keys of ``raw`` that are not stored yet, latest ingest per key.
+
+    Stored keys are dropped first, so only rows that can be inserted are shuffled to
+    find the latest. Keys use the Lagos wall clock; rows without a time are left out.
+    """
+    fresh = insert_if_absent(local_key(raw.where(F.col("timestamp").isNotNull())), stored_rows)
+    return latest_ingest(fresh).withColumns(calendar_parts(F.col("timestamp")))
 
 
 def lake_measures(df: DataFrame) -> DataFrame:
@@ -142,8 +148,11 @@ def nest_columns_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_if_absent_job(spark: SparkSession, folder: str) -> DataFrame:
-    incoming = lake_incoming(lake(spark, folder))
-    inserted = insert_if_absent(incoming, stored.serving(spark, folder))
+    """Lake readings inserted into the serving table, which had no row of their keys."""
+    work_root(spark)
+    stored_rows = stored.serving(spark, folder)
+    inserted = lake_incoming(lake(spark, folder), stored_rows).checkpoint()
+    change_rows(stored_rows, fresh_dir(spark, "serving"), added=inserted)
     return inserted.select("gateway_serial", "timestamp", *VOLTAGES, "active_power_overall_total")
 
 
@@ -152,29 +161,31 @@ BACKFILL_LAST = dt.date(2026, 3, 7)
 
 
 def backfill_by_hash(raw: DataFrame, stored_rows: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """Distinct incoming hashes (lake rows of a UTC date range) not yet stored.
+    """Serving rows with a ``hash_id`` for distinct hashes (lake rows of a UTC date range) not yet stored.
 
     Incoming rows get their Lagos wall-clock time and date before hashing.
-    Stored rows are only hashed for the dates the incoming rows touch: the
-    date leads the hashed text, so rows of other dates cannot match, and a
-    date-partitioned serving table prunes to those partitions.
+    Stored rows are only hashed from the first date to the day after the last, where
+    Lagos dates of the range lie: the date leads the hashed text, so rows of
+    other dates cannot match.
     """
     inc = raw.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
-    inc = local_key(inc).withColumn("date", F.to_date("timestamp"))
-    inc = inc.select(content_hash(F.col("date"), F.col("timestamp")).alias("hash_id"),
-                     "gateway_serial", "timestamp", "date")
-    dates = inc.select("date").distinct()
-    have = (stored_rows.join(dates, "date", "left_semi")
+    inc = local_key(inc).withColumns(calendar_parts(F.col("timestamp")))
+    inc = inc.withColumn("hash_id", content_hash(F.col("date"), F.col("timestamp")))
+    have = (stored_rows.where(F.col("date").between(F.lit(first), F.lit(last + dt.timedelta(days=1))))
             .select(content_hash(F.col("date"), F.col("timestamp")).alias("hash_id")))
     fresh = inc.join(have, "hash_id", "left_anti")
     return (fresh.groupBy("hash_id")
-            .agg(F.min_by(F.struct("gateway_serial", "timestamp"), F.col("timestamp")).alias("_r"))
-            .select("hash_id", "_r.gateway_serial", "_r.timestamp"))
+            .agg(F.min_by(F.struct(*(c for c in inc.columns if c != "hash_id")), F.col("timestamp")).alias("_r"))
+            .select("hash_id", "_r.*"))
 
 
 def backfill_by_hash_job(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill_by_hash(lake(spark, folder), stored.serving(spark, folder),
-                            BACKFILL_FIRST, BACKFILL_LAST)
+    """Lake readings of one week that the serving table lacked by content hash, now inserted."""
+    work_root(spark)
+    stored_rows = stored.serving(spark, folder)
+    inserted = backfill_by_hash(lake(spark, folder), stored_rows, BACKFILL_FIRST, BACKFILL_LAST).checkpoint()
+    change_rows(stored_rows, fresh_dir(spark, "serving"), added=inserted)
+    return inserted.select("hash_id", "gateway_serial", "timestamp")
 
 
 REPLAY_UNTIL = dt.datetime(2026, 3, 23, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -198,14 +209,15 @@ def replay_rows(raw: DataFrame, since: dt.datetime, until: dt.datetime) -> DataF
 
 def replay_gap(replayed: DataFrame, stored_rows: DataFrame, capacity: DataFrame) -> DataFrame:
     """Serving rows the replay inserts: latest ingest per key, measurable, new keys only."""
-    inc = lake_incoming(replayed)
+    inc = lake_incoming(replayed, stored_rows)
     inc = enrich.with_capacity(lake_measures(inc), capacity)
-    inc = metrics.power_totals(inc).withColumn("date", F.to_date("timestamp"))
-    inc = metrics.transformer_loading(inc).where(metrics.reject_reason().isNull())
-    return insert_if_absent(inc, stored_rows)
+    inc = metrics.interval_energy(metrics.power_totals(inc))
+    return metrics.transformer_loading(inc).where(metrics.reject_reason().isNull())
 
 
 def replay_gap_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake readings since the resume point, copied as CSV and inserted where the serving table lacks them."""
+    work_root(spark)
     stored_rows = stored.serving(spark, folder)
     since = resume_instant(spark, stored_rows)
     raw = lake(spark, folder)
@@ -213,7 +225,9 @@ def replay_gap_job(spark: SparkSession, folder: str) -> DataFrame:
         replayed = raw.limit(0)
     else:
         replayed = replay_rows(raw, since, REPLAY_UNTIL)
-    out = replay_gap(replayed, stored_rows, capacity_table(spark, folder))
+    sinks.csv_export(sinks.lake_typed(replayed), fresh_dir(spark, "replay-copy"), dt.datetime.now(dt.timezone.utc))
+    out = replay_gap(replayed, stored_rows, capacity_table(spark, folder)).checkpoint()
+    change_rows(stored_rows, fresh_dir(spark, "serving"), added=out)
     return out.select("gateway_serial", "timestamp", "date", "load", "transformer_load_percentage")
 
 
@@ -221,10 +235,8 @@ def lake_points(raw: DataFrame) -> DataFrame:
     """Alarm points from lake rows: phase voltages, calculated voltage
     unbalance and the device's current unbalance factor, at the UTC instant."""
     rows = raw.where(F.col("timestamp").isNotNull())
-    volts = metrics.voltage_points(rows, *VOLTAGES, keep=("gateway_serial", "timestamp"))
-    cuf = rows.select("gateway_serial", "timestamp", F.lit("CurrentUnbalanceFactor").alias("metric_name"),
-                      F.col("current_unbalance_factor").alias("value"), F.lit("Percent").alias("unit"))
-    return volts.unionByName(cuf).withColumnRenamed("timestamp", "ts")
+    factor = ("CurrentUnbalanceFactor", F.col("current_unbalance_factor"), "Percent")
+    return metrics.voltage_points(rows, *VOLTAGES, keep=("gateway_serial", "timestamp"), more=(factor,)).withColumnRenamed("timestamp", "ts")
 
 
 def threshold_alarms_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,13 +281,10 @@ def lake_append_job(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.lake_typed(sinks.read_lake(spark, path))
 
 
-EXPORT_RUN_TIME = dt.datetime(2026, 3, 23, 1, 2, 3, tzinfo=dt.timezone.utc)
-
-
 def csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """One week of lake rows exported as CSV into a run-time folder and read back."""
     rows = sinks.lake_typed(epoch_range(lake(spark, folder), RANGE_LO, RANGE_HI))
-    written = sinks.csv_export(rows, fresh_dir(spark, "csv-export"), EXPORT_RUN_TIME)
+    written = sinks.csv_export(rows, fresh_dir(spark, "csv-export"), dt.datetime.now(dt.timezone.utc))
     return sinks.read_csv_export(spark, written, rows)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..columns import VOLTAGES
+from ..columns import IDENTITY, MEASURES, PHASES, VOLTAGES
 from ..functions.timeops import utc_date
 from ..operators import enrich, nesting
 from ..operators.formats import (FormatSpec, TableSpec, apply_defaults, classify, epoch_to_timestamp,
@@ -26,9 +26,23 @@ from ..sources.tables import read_table
 READING_COLUMNS = (
     ("gateway_serial", "string"),
     ("timestamp", "timestamp"),
-    *((v, "double") for v in VOLTAGES),
-    ("frequency", "double"),
+    *((c, "string") for c in IDENTITY),
+    *((c, "double") for c in MEASURES),
 )
+# Where each of MEASURES, in that order, lies in a panel message.
+PANEL_MEASURES = (
+    *(f"readings_voltage_{p}" for p in PHASES),
+    *(f"readings_current_{p}" for p in PHASES), "readings_current_n",
+    *(f"readings_power_active_{p}" for p in PHASES), "readings_power_active_total",
+    *(f"readings_power_reactive_{p}" for p in PHASES), "readings_power_reactive_total",
+    *(f"readings_pf_{p}" for p in PHASES), "readings_pf_total",
+    "readings_power_apparent_total", "readings_energy_import_kwh", "readings_analog", "readings_analog_1",
+    "readings_unbalance_voltage", "readings_unbalance_current", "readings_frequency",
+    "readings_thd_current", "readings_thd_current_1", "readings_thd_current_2",
+    *(f"readings_harmonics_{p}" for p in PHASES), *(f"readings_harmonics_1_{p}" for p in PHASES),
+)
+# The item of a revenue meter's metrics list that holds each of MEASURES.
+REVENUE_ITEMS = (*range(21), 33, 34, 22, 23, 21, *range(24, 33))
 PANEL_TABLE = TableSpec("panel_readings", READING_COLUMNS + (
     ("device_online", "boolean"), ("note", "string"), ("rssi", "int")), ("date_extracted",))
 REVENUE_TABLE = TableSpec("revenue_readings", READING_COLUMNS, ("date_extracted",))
@@ -42,10 +56,8 @@ PANEL = FormatSpec(
     field_map=(
         ("gateway_serial", "gateway_serial"),
         ("timestamp", "timestamp"),
-        ("readings_voltage_a", "line_to_neutral_voltage_phase_a"),
-        ("readings_voltage_b", "line_to_neutral_voltage_phase_b"),
-        ("readings_voltage_c", "line_to_neutral_voltage_phase_c"),
-        ("readings_frequency", "frequency"),
+        *((c, c) for c in IDENTITY),
+        *zip(PANEL_MEASURES, MEASURES, strict=True),
     ),
     units=(("timestamp", "ms"),),
     defaults=(
@@ -62,10 +74,7 @@ REVENUE = FormatSpec(
     field_map=(
         ("deviceId", "gateway_serial"),
         ("ts", "timestamp"),
-        ("metrics_value", "line_to_neutral_voltage_phase_a"),
-        ("metrics_1_value", "line_to_neutral_voltage_phase_b"),
-        ("metrics_2_value", "line_to_neutral_voltage_phase_c"),
-        ("metrics_21_value", "frequency"),
+        *((f"metrics_{k}_value" if k else "metrics_value", c) for k, c in zip(REVENUE_ITEMS, MEASURES, strict=True)),
     ),
     units=(("timestamp", "s"),),
 )
@@ -129,12 +138,13 @@ def checked(msgs: DataFrame) -> DataFrame:
 
 
 def typed_readings(df: DataFrame) -> DataFrame:
-    """Accepted records mapped onto the reading columns, with the UTC date.
+    """Accepted records mapped onto the reading columns, with the UTC date and a panel's defaults.
 
     Each mapped leaf is parsed once into its own column before typing.
     """
-    df, value_of, _ = with_leaf_values(df, F.col("flat"), source_keys(CATALOGUE, READING_COLUMNS))
+    df, value_of, present = with_leaf_values(df, F.col("flat"), source_keys(CATALOGUE))
     cols = map_to_schema(CATALOGUE, F.col("format"), value_of, READING_COLUMNS)
+    cols |= {k: F.when(F.col("format") == PANEL.name, v) for k, v in apply_defaults(PANEL, value_of, present).items()}
     out = df.select("seq", "format", *(v.alias(k) for k, v in cols.items()))
     return out.withColumn("date", utc_date(F.col("timestamp")))
 
@@ -241,30 +251,12 @@ def nest_arrays_job(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("seq", nesting.nest_leaves(F.col("leaves")).alias("json"))
 
 
-# Typed view of a message object covering both meter formats; every leaf is
-# kept as text so numbers, numeric strings and junk all survive.
-_XYZ = "struct<a:string,b:string,c:string>"
-_XYZT = "struct<a:string,b:string,c:string,total:string>"
-MESSAGE_SCHEMA = (
-    "gateway struct<serial:string,name:string,model:string>, "
-    "device struct<name:string,serial:string,online:string>, "
-    "timestamp string, "
-    f"readings struct<voltage:{_XYZ}, current:struct<a:string,b:string,c:string,n:string>, "
-    f"power:struct<active:{_XYZT}, reactive:{_XYZT}, apparent_total:string>, pf:{_XYZT}, "
-    "frequency:string, energy_import_kwh:string, unbalance:struct<voltage:string,current:string>, "
-    "thd_current:array<string>, harmonics:array<struct<order:string,a:string,b:string,c:string>>, "
-    "analog:array<string>>, "
-    "status struct<alarms:array<string>,fw:string,tags:map<string,string>,note:string>, "
-    "diag struct<port_01:string,port_10:string,rssi:string,uptime_s:string>, "
-    "deviceId string, ts string, metrics array<struct<id:string,value:string>>"
-)
-
-
 def explode_nested_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Message objects as columns, list items as rows (three levels, three items)."""
+    """All members of message objects as columns, all list items as rows."""
     df = flattened_records(messages(spark, folder), flatten=False).where("is_object")
-    typed = df.select("seq", F.from_json(F.col("text"), MESSAGE_SCHEMA).alias("message"))
-    return nesting.explode_nested(typed, "message", max_depth=3, max_items=3)
+    found = df.agg(F.schema_of_variant_agg("value")).first()[0]
+    typed = df.select("seq", F.from_json("text", nesting.text_leaves(found)).alias("message"))
+    return nesting.explode_nested(typed, "message")
 
 
 # Reference SQL (DuckDB dialect) stating what each job returns --------------

@@ -8,15 +8,16 @@ the registry document itself is written as one object.
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timeops import instant_to_wall
 from ..operators import enrich
-from ..sources.tables import read_table
+from ..session import fresh_dir
+from ..sources.tables import read_table, table_path
 from .raw import routed_devices
 
 SITE_COLUMNS = ("serial", "asset_id", "tier", "enabled")
@@ -34,7 +35,7 @@ def registry_scan(spark: SparkSession, folder: str) -> DataFrame:
     A registry that cannot be read gives no sites rather than an error.
     """
     try:
-        reg = read_table(spark, folder, "site_registry")
+        reg = spark.read.option("ignoreCorruptFiles", "true").parquet(table_path(folder, "site_registry"))
         out = reg.select(*SITE_COLUMNS, F.col("registry_version").alias("version"),
                          F.col("registry_updated").alias("last_updated"))
         out.schema  # resolve now, so an unreadable table fails here
@@ -84,16 +85,12 @@ def registry_patch(registry: DataFrame, updates: DataFrame) -> DataFrame:
 def patch_stamp(registry: DataFrame, updates: DataFrame) -> tuple[str, str | None]:
     """(version, last_updated) of the patched document, from two one-row aggregates."""
     current = registry.agg(F.max("version").alias("v")).first()["v"]
-    stats = updates.agg(F.count_distinct("batch_id").alias("n"),
-                        F.max_by("requested_at", "batch_id").alias("at")).first()
+    utc = instant_to_wall(F.max_by("requested_at", "batch_id"), "UTC").cast("string")
+    at = F.concat(F.substring(utc, 1, 10), F.lit("T"), F.substring(utc, 12, 8), F.lit("Z"))
+    stats = updates.agg(F.count_distinct("batch_id").alias("n"), at.alias("at")).first()
     base = Decimal(current if current is not None else FIRST_VERSION)
     version = (base + Decimal(VERSION_STEP) * stats["n"]).quantize(Decimal(VERSION_STEP))
-    at = stats["at"]
-    if at is None:
-        return str(version), None
-    if at.tzinfo is not None:
-        at = at.astimezone(dt.timezone.utc)
-    return str(version), at.strftime("%Y-%m-%dT%H:%M:%SZ")
+    return str(version), stats["at"]
 
 
 def registry_document(registry: DataFrame) -> DataFrame:
@@ -136,8 +133,10 @@ def sites_by_tier_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_registry_patch_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The registry after all update batches."""
-    return registry_patch(registry_scan(spark, folder), read_table(spark, folder, "registry_updates"))
+    """The registry after all update batches, also written as one document."""
+    patched = registry_patch(registry_scan(spark, folder), read_table(spark, folder, "registry_updates"))
+    write_registry(patched, fresh_dir(spark, "registry"))
+    return patched
 
 
 def route_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:

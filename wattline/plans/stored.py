@@ -10,6 +10,8 @@ from ..columns import SERVING_KEY, VOLTAGES
 from ..functions.hashing import content_hash
 from ..functions.timeops import week_of_month
 from ..operators import enrich, metrics
+from ..session import fresh_dir, work_root
+from ..sources.serving_table import change_rows
 from ..sources.tables import read_table
 
 
@@ -36,9 +38,8 @@ def dedupe_keep_first(stored: DataFrame) -> DataFrame:
     """Rows to delete so each key keeps only its lowest id."""
     w = Window.partitionBy(*SERVING_KEY)
     return (
-        stored.select("id", *SERVING_KEY, F.min("id").over(w).alias("kept_id"))
+        stored.select("id", *SERVING_KEY, "date", F.min("id").over(w).alias("kept_id"))
         .where(F.col("id") != F.col("kept_id"))
-        .select("id", "gateway_serial", "timestamp", "kept_id")
     )
 
 
@@ -103,7 +104,12 @@ def key_uniqueness_audit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_keep_first_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dedupe_keep_first(serving(spark, folder))
+    """Duplicate rows deleted from the serving table."""
+    work_root(spark)
+    stored_rows = serving(spark, folder)
+    extra = dedupe_keep_first(stored_rows).checkpoint()
+    change_rows(stored_rows, fresh_dir(spark, "serving"), removed=extra)
+    return extra.select("id", "gateway_serial", "timestamp", "kept_id")
 
 
 def resume_point_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,8 +32,16 @@ LAKE_COMMENTS = {
     **{c: f"measure: {c.replace('_', ' ')}" for c in MEASURES},
 }
 
+# Text keeps its outer spaces and line ends, and empty text differs from null.
 CSV_OPTIONS = {
     "header": "true",
+    "quoteAll": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "nullValue": "\\N",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
     "nanValue": "NaN",
@@ -97,16 +105,20 @@ def export_folder(base: str, run_time: dt.datetime) -> str:
 def csv_export(df: DataFrame, base: str, run_time: dt.datetime) -> str:
     """Write ``df`` as CSV with a header into a new run-time folder; never overwrite.
 
-    A folder that already exists fails the export, and so the job.
+    A folder that already exists fails the export, and so the job. Null is
+    written as ``\\N``; text that starts with a backslash gets a second one.
     """
     folder = export_folder(base, run_time)
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder)
+    marked = {f.name: F.when(F.col(f.name).startswith("\\"), F.concat(F.lit("\\"), f.name)).otherwise(F.col(f.name))
+              for f in df.schema if f.dataType.typeName() == "string"}
+    df.withColumns(marked).write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder)
     return folder
 
 
 def read_csv_export(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
     """An export read back with the column types of ``like``."""
-    return spark.read.schema(like.schema).options(**CSV_OPTIONS).csv(folder)
+    rows = spark.read.schema(like.schema).options(**CSV_OPTIONS).csv(folder)
+    return rows.withColumns({f.name: F.regexp_replace(f.name, r"^\\", "") for f in like.schema if f.dataType.typeName() == "string"})
 
 
 def jdbc_load(rows: DataFrame, url: str, table: str, properties: dict[str, str],

@@ -4,9 +4,10 @@ Serving rows stream in; each gives four voltage points at its wall-clock
 time. Points are averaged per gateway, metric and epoch-aligned tumbling
 window in a stateful aggregation bounded by a watermark, so each window is
 emitted once, in append mode, when the watermark passes its end; rules (a
-small table) are applied to each emitted window. Windows still
-open when a run stops are evaluated from the same rows in one batch pass,
-so a finished run covers every window exactly once.
+small table) are applied to each emitted window. Windows still open when a
+run stops stay in the stream's state for the next run. Until then they are
+evaluated from the same rows in one batch pass, into a new folder for each run,
+so the emitted windows and those of the last run's folder are all windows, once.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from ..functions.timeops import instant_to_wall, wall_to_instant
 from ..operators import alarms, enrich, metrics
 from ..session import fresh_dir
 from ..sources.tables import read_table, stream_table
-from .runner import join, run_available_now
+from .runner import join, run_available_now, table_exists
 
 WATERMARK_DELAY = "10 minutes"
 OUTPUT = ("rule_name", "gateway_serial", "window_start", "window_end", "average")
@@ -59,7 +60,10 @@ def fire(averages: DataFrame, rules: DataFrame, period_s: int) -> DataFrame:
 
 
 def stream_alarms(spark: SparkSession, folder: str, out: str) -> list[str]:
-    """Run the alarm stream to the end of its input; returns the folders of firings."""
+    """Run the alarm stream to the end of its input, resuming an earlier run at ``out``.
+
+    Returns the folders that together hold every firing so far once.
+    """
     written = []
     rules = read_table(spark, folder, "alarm_rules")
     periods = [r.period_s for r in rules.select("period_s").distinct().collect()]
@@ -76,12 +80,22 @@ def stream_alarms(spark: SparkSession, folder: str, out: str) -> list[str]:
 
         query = run_available_now(averages, emit, join(out, f"_checkpoint_{period_s}"))
         watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
-        flush_open_windows(spark, folder, rules, period_s, watermark, join(out, f"open_{period_s}"))
-        written += [target, join(out, f"open_{period_s}")]
+        watermark = latest_watermark(spark, join(out, f"watermark_{period_s}"), watermark)
+        still_open = fresh_dir(spark, f"open-windows-{period_s}")
+        write_open_windows(spark, folder, rules, period_s, watermark, still_open)
+        written += [target, still_open]
     return written
 
 
-def flush_open_windows(spark: SparkSession, folder: str, rules: DataFrame, period_s: int,
+def latest_watermark(spark: SparkSession, path: str, watermark: str | None) -> str | None:
+    """The latest watermark of all runs; a run without new rows reports none."""
+    if watermark:
+        spark.createDataFrame([(watermark,)], "value string").write.mode("append").text(path)
+    saved = table_exists(lambda: spark.read.text(path))
+    return None if saved is None else saved.agg(F.max("value")).first()[0]
+
+
+def write_open_windows(spark: SparkSession, folder: str, rules: DataFrame, period_s: int,
                        watermark: str | None, target: str) -> None:
     """Evaluate, in one batch, the windows the watermark has not closed yet.
 

@@ -5,7 +5,8 @@ its three outputs): accepted readings are appended to the lake table,
 partitioned by extraction date, and published as column-oriented JSON keyed
 by gateway serial; every other message goes to the quarantine with its
 reason and raw payload, also when a batch has no valid message. Outputs are
-written per batch id, so a replayed batch replaces its own files.
+written per batch id and keep the time of a batch's first run, so a replayed
+batch replaces its own files, also on a later day.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from ..plans import raw
 from ..plans.lake import ingest_stamp, parsed_publish
 from ..session import fresh_dir
 from ..sources.tables import stream_table
-from .runner import join, run_available_now, write_batch
+from .runner import batch_time, join, run_available_now, write_batch
 
 LAKE_OUTPUT = ("seq", "format", "gateway_serial", "timestamp", "line_to_neutral_voltage_phase_a",
                "line_to_neutral_voltage_phase_b", "line_to_neutral_voltage_phase_c", "frequency", "date")
@@ -31,7 +32,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str, run_time: dt.datetim
     try:
         accepted = checked.where(F.col("reason").isNull())
         typed = raw.typed_readings(accepted)
-        stamped = ingest_stamp(typed, run_time or dt.datetime.now(dt.timezone.utc))
+        stamped = ingest_stamp(typed, run_time or batch_time(batch.sparkSession, join(out, "runs"), batch_id))
         write_batch(stamped, join(out, "lake"), batch_id, ("date_extracted",))
         published = parsed_publish(typed.drop("seq", "format", "date"))
         write_batch(published, join(out, "parsed"), batch_id)

@@ -8,10 +8,11 @@ everything available and stops, which is how the jobs run on a schedule.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_available_now(stream: DataFrame, process_batch: Callable[[DataFrame, int], None],
@@ -42,6 +43,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
        .partitionBy(*partition_by, "batch_id").parquet(path))
 
 
+def batch_time(spark: SparkSession, path: str, batch_id: int) -> dt.datetime:
+    """The time a batch was first run at, kept at ``path`` so that a replay gets the same."""
+    path = join(path, f"batch-{batch_id}")
+    saved = table_exists(lambda: spark.read.schema("run_time string").text(path))
+    times = [] if saved is None else [row.run_time for row in saved.collect()]
+    if times:
+        return dt.datetime.fromisoformat(min(times))
+    now = dt.datetime.now(dt.timezone.utc)
+    spark.createDataFrame([(now.isoformat(),)], "run_time string").write.mode("append").text(path)
+    return now
+
+
 def table_exists(df_reader: Callable[[], DataFrame]) -> DataFrame | None:
     """The DataFrame from ``df_reader``, or None when its table is not written yet."""
     from pyspark.errors import AnalysisException

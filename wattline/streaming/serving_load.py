@@ -2,7 +2,7 @@
 
 Per micro-batch: decode the column-oriented payloads, convert times to the
 Lagos wall clock, look up transformer capacity (a small dimension), compute
-power metrics, reject unmeasurable readings, keep the last arrival per key, and append only keys that neither the stored serving table
+power metrics, reject readings without a time or that are unmeasurable, keep the last arrival per key, and append only keys that neither the stored serving table
 nor an earlier batch holds. Invalid payloads and rejected readings go to the
 quarantine with a reason, and each batch reports its counts. A replayed
 batch finds its keys already written and inserts nothing twice.
@@ -28,7 +28,9 @@ INSERTED_COLUMNS = ("gateway_serial", "timestamp", "date", "month", "year", "loa
 def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str,
                stored_rows: DataFrame, capacity: DataFrame) -> None:
     """Insert one micro-batch's new keys and write its quarantine and report."""
-    measured = serving.measured(serving.normalised(batch), capacity).persist()
+    measured = serving.measured(serving.normalised(batch), capacity)
+    no_time = F.when(F.col("timestamp").isNull(), F.lit("no_time"))
+    measured = measured.withColumn("reject_reason", F.coalesce("reject_reason", no_time)).persist()
     invalid = None
     try:
         rejected = measured.where(F.col("reject_reason").isNotNull()).select(
