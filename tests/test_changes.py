@@ -107,3 +107,30 @@ def test_all_nested_items_are_kept(spark, folder):
     leaves = raw.flatten_json_job(spark, folder).where("key rlike '^metrics_[0-9]+_value$' and value != 'null'").count()
     assert nested.agg(values).first()[0] == leaves
     assert {"type", "gw", "t"} <= set(nested.columns)
+
+
+def test_pending_files_belong_to_the_first_serial_in_their_name(spark, folder):
+    got = {tuple(row) for row in logger.pending_files_job(spark, folder).collect()}
+    listed, sites, landed = (spark.read.parquet(os.path.join(folder, f"{name}.parquet")).collect()
+                             for name in ("remote_files", "site_registry", "logger_files"))
+    serials = sorted(s.serial for s in sites if s.serial is not None and s.tier == "NON_CRITICAL" and s.enabled is not False)
+    have = {f.path.rsplit("/", 1)[-1] for f in landed if f.path is not None}
+    want = {}
+    for row in listed:
+        name = (row.remote_path or "").rsplit("/", 1)[-1]
+        owner = next((s for s in serials if s in name), None)
+        if row.remote_path is not None and owner is not None and name not in have:
+            sizes = [size for size in (row["size"], want.get(row.remote_path, (None,) * 4)[3]) if size is not None]
+            want[row.remote_path] = (row.remote_path, name, owner, max(sizes, default=None))
+    assert got == set(want.values())
+
+
+def test_backfill_adds_each_missing_hash_once(spark, folder):
+    rows = lake.backfill_by_hash_job(spark, folder).collect()
+    assert len({row.hash_id for row in rows}) == len(rows)
+    path, stored_rows = fresh_dir(spark, "serving-test"), stored.serving(spark, folder)
+    week = (lake.BACKFILL_FIRST, lake.BACKFILL_LAST)
+    added = lake.backfill_by_hash(lake.lake(spark, folder), stored_rows, *week).checkpoint()
+    change_rows(stored_rows, path, added=added)
+    assert added.count() == len(rows)
+    assert lake.backfill_by_hash(lake.lake(spark, folder), current_rows(stored_rows, path), *week).isEmpty()
