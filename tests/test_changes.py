@@ -134,3 +134,8 @@ def test_backfill_adds_each_missing_hash_once(spark, folder):
     change_rows(stored_rows, path, added=added)
     assert added.count() == len(rows)
     assert lake.backfill_by_hash(lake.lake(spark, folder), current_rows(stored_rows, path), *week).isEmpty()
+
+
+def test_no_messages_give_no_nested_rows(spark, folder, tmp_path):
+    raw.messages(spark, folder).limit(0).write.parquet(str(tmp_path / "meter_messages.parquet"))
+    assert raw.explode_nested_job(spark, str(tmp_path)).collect() == []

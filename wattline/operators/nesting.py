@@ -161,7 +161,8 @@ def text_leaves(found: str) -> DataType:
             return StructType([StructField(f.name, texts(f.dataType)) for f in dtype.fields])
         return ArrayType(texts(dtype.elementType)) if isinstance(dtype, ArrayType) else StringType()
 
-    return texts(DataType.fromDDL(found.replace("OBJECT<", "STRUCT<")))
+    root = texts(DataType.fromDDL(found.replace("OBJECT<", "STRUCT<")))
+    return root if isinstance(root, StructType) else StructType()
 
 
 def _distinct_names(columns: list) -> list:
