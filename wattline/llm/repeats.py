@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattline.llm.saved import SavedTables
 from wattline.llm.words import signed, window_hashes, word_bounds, word_hashes
 from wattline.sources.tables import read_table
 
@@ -96,10 +97,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     several = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                .where("low < high").select("anchor"))
     shared = anchors.join(several, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = documents.join(shared, "doc_id").mapInPandas(_window_rows, "window long, doc_id long").checkpoint()
+    tables = SavedTables()
+    windows = tables.save(documents.join(shared, "doc_id").mapInPandas(_window_rows, "window long, doc_id long"))
     first = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    repeated = (windows.join(first, "window").where("low < doc_id")
-                .groupBy("doc_id").agg(F.collect_set("window").alias("windows")))
+    repeated = tables.save(windows.join(first, "window").where("low < doc_id")
+                           .groupBy("doc_id").agg(F.collect_set("window").alias("windows")))
+    tables.drop(windows)
     return documents.join(repeated, "doc_id", "left").mapInPandas(
         _without_repeats, "doc_id long, n_words long, removed array<struct<start: long, end: long>>, kept binary")
 

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from wattline.llm.cells import bit_table, may_hold
 from wattline.llm.components import components
+from wattline.llm.saved import SavedTables
 from wattline.llm.words import mixed, signed, window_hashes, word_hashes
 from wattline.sources.tables import read_table
 
@@ -75,24 +76,14 @@ def parity_bits(tokens: np.ndarray) -> np.ndarray:
     return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
 
 
-def _common_buckets(documents: DataFrame) -> np.ndarray:
+def _common_buckets(tallies: DataFrame) -> np.ndarray:
     """For each bucket of shingle hashes, the size class of its commonest shingles (0: rare).
 
-    At most 2 ** SKETCH_BITS rows reach the driver, whatever the corpus size.
+    ``tallies`` has arrays ``common, times``. At most 2 ** SKETCH_BITS rows reach the driver, whatever the corpus size.
     """
-    shift = np.uint64(64 - SKETCH_BITS)
-
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [shingles(text) for text in batch["text"]]
-            values, times = np.unique(np.concatenate(found), return_counts=True)
-            keep = times >= COMMON_IN_TASK
-            yield pd.DataFrame({"token": signed(values[keep]), "bucket": (values[keep] >> shift).astype(np.int32),
-                                "times": times[keep].astype(np.int64)})
-
-    rows = (documents.select("text").mapInPandas(tally, "token long, bucket int, times long")
-            .groupBy("token", "bucket").agg(F.sum("times").alias("times"))
-            .groupBy("bucket").agg(F.max("times").alias("times")).toArrow())
+    rows = (tallies.select(F.explode(F.arrays_zip("common", "times")).alias("found"))
+            .groupBy("found.common").agg(F.sum("found.times").alias("times"))
+            .groupBy(F.shiftrightunsigned("common", 64 - SKETCH_BITS).cast("int").alias("bucket")).agg(F.max("times").alias("times")).toArrow())
     classes = np.zeros(1 << SKETCH_BITS, dtype=np.uint8)
     classes[rows["bucket"].to_numpy()] = 1 + np.log2(rows["times"].to_numpy())
     return classes
@@ -136,15 +127,19 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     """
     spark = documents.sparkSession
     documents = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    order = spark.sparkContext.broadcast(_common_buckets(documents))
-    shift = np.uint64(64 - SKETCH_BITS)
+    tables, shift = SavedTables(), np.uint64(64 - SKETCH_BITS)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(text) for text in batch["text"]]
             bits = np.array([parity_bits(s) for s in sets]).reshape(-1, PARITY_LONGS)
+            values, times = np.unique(np.concatenate([*sets, np.empty(0, dtype=np.uint64)]), return_counts=True)
+            often = times >= COMMON_IN_TASK
+            # The tally of a whole batch stands in its first row.
+            rest = [None] * (len(batch) - 1)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                                "key": [set_key(s) for s in sets], **dict(zip(PARITY, bits.T, strict=True))})
+                                "key": [set_key(s) for s in sets], **dict(zip(PARITY, bits.T, strict=True)),
+                                "common": [signed(values[often]), *rest][:len(batch)], "times": [times[often], *rest][:len(batch)]})
 
     def rarest(batches: Iterator[pd.DataFrame], wanted: Broadcast | None = None) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -167,25 +162,28 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
                 yield pd.DataFrame({"token": np.concatenate(tokens), "key": np.concatenate(keys),
                                     "size": np.concatenate(sizes), "place": np.concatenate(places)})
 
-    members = documents.mapInPandas(describe, ", ".join(["doc_id long, n_shingles long, key long", *(f"{c} long" for c in PARITY)])).checkpoint()
+    members = tables.save(documents.mapInPandas(describe, ", ".join([
+        "doc_id long, n_shingles long, key long", *(f"{c} long" for c in PARITY), "common array<long>, times array<long>"])))
+    order = spark.sparkContext.broadcast(_common_buckets(members))
     nodes = members.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     parities = members.where("n_shingles > 0").groupBy("key").agg(
         F.first("n_shingles").alias("size"), *(F.first(c).alias(c) for c in PARITY))
 
     entry = "token long, key long, size int, place int"
     every = documents.select("text").mapInPandas(rarest, entry).select("token", F.shiftright("key", 32).cast("int").alias("part"))
-    several = (every.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-               .where("low < high").select("token").checkpoint())
+    several = tables.save(every.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+                          .where("low < high").select("token"))
     wanted = spark.sparkContext.broadcast(bit_table(several, F.col("token")))
     entries = documents.select("text").mapInPandas(lambda batches: rarest(batches, wanted), entry)
-    shared = entries.join(several, "token").distinct().checkpoint()
+    opened = tables.save(entries.join(several, "token").distinct().withColumn("group", F.col("key")))
+    tables.drop(several)
 
     def reachable(size_a: str, place_a: str, size_b: str, place_b: str) -> F.Column:
         """Whether two sets that first meet at these places can still overlap enough."""
         return F.expr(f"least({size_a} - {place_a}, {size_b} - {place_b}) * {100 + percent} >= ({size_a} + {size_b}) * {percent}")
 
     def texts_of(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(nodes, "key").checkpoint()
+        wanted = tables.save(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(nodes, "key"))
         held = spark.sparkContext.broadcast(bit_table(wanted, F.col("doc_id")))
 
         def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,7 +196,6 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
     may_link = F.expr(f"(l.size + r.size - ({apart})) * {100 + percent} >= 2 * (l.size + r.size) * {percent}")
 
     links = tested = spark.createDataFrame([], "a long, b long")
-    opened = shared.withColumn("group", F.col("key"))
     for turn in count():
         if _comparisons(opened) <= PAIRS_PER_ENTRY * opened.count():
             break
@@ -209,26 +206,28 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
         offers = (offers.join(parities.alias("l"), F.col("lead") == F.col("l.key"))
                   .join(parities.alias("r"), offers["key"] == F.col("r.key")).where(may_link)
                   .groupBy(offers["key"]).agg(F.min("lead").alias("low"), F.max("lead").alias("high")))
-        proposed = (offers.select("key", F.explode(F.array("low", "high")).alias("lead"))
-                    .select(F.least("lead", "key").alias("a"), F.greatest("lead", "key").alias("b")).distinct()
-                    .join(tested, ["a", "b"], "left_anti").checkpoint())
-        found = linked_pairs(proposed, texts_of(proposed), percent).checkpoint()
+        proposed = tables.save(offers.select("key", F.explode(F.array("low", "high")).alias("lead"))
+                               .select(F.least("lead", "key").alias("a"), F.greatest("lead", "key").alias("b")).distinct()
+                               .join(tested, ["a", "b"], "left_anti"))
+        found = tables.save(linked_pairs(proposed, texts_of(proposed), percent))
         links, tested = links.union(found), tested.union(proposed)
         groups = components(links).select(F.col("node").alias("key"), F.col("component").alias("joined"))
         matrix = opened.join(groups, "key", "left").withColumn("group", F.coalesce("joined", "key")).drop("joined")
         wide = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        opened = matrix.join(wide.select("token"), "token").checkpoint()
+        before, opened = opened, tables.save(matrix.join(wide.select("token"), "token"))
+        tables.drop(before)
         if found.count() * FEW_LINKS < opened.count():
             break
 
-    opened = opened.join(parities.drop("size"), "key")
-    left, right = opened.alias("l"), opened.alias("r")
-    across = (left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l.key") < F.col("r.key"))
+    sides = opened.join(parities.drop("size"), "key")
+    left, right = sides.alias("l"), sides.alias("r")
+    across = tables.save(left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l.key") < F.col("r.key"))
                         & (F.col("l.group") != F.col("r.group"))
                         & reachable("l.size", "l.place", "r.size", "r.place") & may_link)
               .select(F.col("l.key").alias("a"), F.col("r.key").alias("b")).distinct()
-              .join(tested, ["a", "b"], "left_anti").checkpoint())
-    links = links.union(linked_pairs(across, texts_of(across), percent))
+              .join(tested, ["a", "b"], "left_anti"))
+    tables.drop(opened)
+    links = links.union(tables.save(linked_pairs(across, texts_of(across), percent)))
 
     named = (components(links).select(F.col("node").alias("key"), "component")
              .join(nodes, "key", "right"))
