@@ -121,6 +121,15 @@ def test_repeated_line_chunks_are_cut(texts):
     assert got[n + 1].n_removed >= 6 and got[n + 1].kept.startswith("other") and got[n + 2].n_removed >= 6 and got[n + 3].n_removed == 0
 
 
+def test_short_repeated_line_passages_are_cut(texts):
+    own = [[f"document {k} line {n}" for n in range(8)] for k in range(40)]
+    rows = ["\n".join(f"notice {n}" for n in range(40)), "one\n\ntwo\nthree", "four\none\n\ntwo", "one\ntwo\n\nfive"]
+    rows += ["\n".join([*lines[:k % 7 + 1], *(f"notice {n}" for n in range(k % 30, k % 30 + 2 + k % 4)), *lines[k % 7 + 1:]]) for k, lines in enumerate(own)]
+    got = {row.doc_id: row for row in lines.remove_repeated_chunks(texts(rows)).collect()}
+    assert [got[k].kept for k in range(4)] == [*rows[:2], "four", rows[3]]
+    assert [(got[k + 4].n_removed, got[k + 4].kept) for k in range(40)] == [(2 + k % 4, "\n".join(lines)) for k, lines in enumerate(own)]
+
+
 def test_rule_counts(texts):
     rows = [*ODD, "a b c d e f a b c d e g h # $\nsame line\nsame line"]
     got = {row.doc_id: row for row in rules.apply_rules(texts(rows)).collect()}

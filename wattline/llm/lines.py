@@ -1,9 +1,8 @@
-"""Removal of multi-line chunks that occur elsewhere in the corpus.
+"""Removal of multi-line passages that occur elsewhere in the corpus.
 
-Lines are grouped into chunks at boundaries that the text itself sets: a chunk
-ends where the rolling hash over two neighbouring lines is smaller than before
-and after. A passage copied into another document is cut at the same lines
-there, wherever it stands. Of equal chunks, the first by ``doc_id`` stays.
+Every two neighbouring lines of a text are looked up among those of all texts,
+so a repeated passage is found whole, wherever it stands and however short it
+is. Of equal passages, the first by ``doc_id`` stays.
 """
 
 from __future__ import annotations
@@ -19,56 +18,45 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def line_chunks(lines: Column) -> Column:
-    """Chunks of an array of lines as ``array<struct<start, size>>``, with starts from 1.
+def line_pairs(lines: Column) -> Column:
+    """Neighbouring lines as ``array<struct<start, size>>``, with starts from 1.
 
-    Chunks have two lines at least, but for the first and the last.
+    Blank lines don't count as neighbours; those between two lines belong to the pair.
     """
-    def cut(hashes: Column) -> Column:
-        rolling = F.transform(hashes, lambda h, k: F.xxhash64(h, F.get(hashes, k - 1)))
-        return _let(rolling, lambda r: F.filter(F.sequence(F.lit(1), F.size(r)), lambda k: (k == F.size(r)) | (
-            (k > 1) & (F.get(r, k - 1) < F.get(r, k - 2)) & (F.get(r, k - 1) <= F.get(r, k)))))
-
-    ends = _let(F.transform(lines, lambda line: F.xxhash64(line)), cut)
-    return _let(ends, lambda e: F.transform(e, lambda end, k: F.struct(
-        (F.coalesce(F.get(e, k - 1), F.lit(0)) + 1).alias("start"), (end - F.coalesce(F.get(e, k - 1), F.lit(0))).alias("size"))))
+    filled = F.filter(F.transform(lines, lambda line, k: F.when(line.rlike("[^\\x20\\x09-\\x0D]"), k + 1)), lambda place: place.isNotNull())
+    return _let(filled, lambda f: F.transform(F.slice(f, 1, F.greatest(F.size(f) - 1, F.lit(0))), lambda place, k: F.struct(
+        place.alias("start"), (F.get(f, k + 1) - place + 1).alias("size"))))
 
 
 def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
-    """Cut multi-line chunks that an earlier document, or an earlier place in the same one, has too.
+    """Cut passages of two lines or more that an earlier document, or an earlier place in the same one, has too.
 
     Takes ``doc_id, text`` and ignores other columns. Returns one row per input
-    row: ``doc_id, n_lines, n_removed`` and ``kept``, the lines left. Chunks are
-    compared byte by byte; the hash only finds candidates. Chunks of one line
-    and blank chunks stay. A null text stays null and has no lines. Rows that share a ``doc_id`` don't
-    cut each other at the same place. An empty table gives an empty result.
+    row: ``doc_id, n_lines, n_removed`` and ``kept``, the lines left. Passages are
+    compared by their SHA-256 digests. The first occurrence of each line stays, and so do
+    single repeated lines and blank ones around them. A null text stays null and has no lines. Rows that share a
+    ``doc_id`` don't cut each other at the same place. An empty table gives an empty result.
     """
-    lines = F.split("text", "\n")
-    body = F.array_join(F.slice("lines", F.col("chunk.start"), F.col("chunk.size")), "\n")
-    cut = documents.select("doc_id", lines.alias("lines")).select("doc_id", "lines", F.explode(line_chunks(F.col("lines"))).alias("chunk"))
-    chunks = cut.where("chunk.size > 1").select("doc_id", "chunk", F.xxhash64(body).alias("hash"))
-    several = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    marked = chunks.join(several, "hash").groupBy("doc_id").agg(F.collect_set("chunk").alias("chunks"))
-
-    bodies = (documents.select("doc_id", lines.alias("lines")).join(marked, "doc_id")
-              .select("doc_id", "lines", F.explode("chunks").alias("chunk")).select("doc_id", "chunk", body.alias("body"))
-              .where("trim(body) != ''").withColumn("hash", F.xxhash64("body")).checkpoint())
-    place = F.struct("doc_id", "chunk.start")
-    first = bodies.groupBy("hash").agg(F.min(place).alias("first"))
-    original = bodies.join(first, ["hash"]).where(place == F.col("first")).select("hash", "first", F.col("body").alias("same")).dropDuplicates(["hash"])
-    gone = (bodies.join(original, "hash").where((F.col("body") == F.col("same")) & (place != F.col("first")))
-            .groupBy("doc_id").agg(F.collect_set("chunk").alias("gone")))
-
-    dropped = F.flatten(F.transform("gone", lambda chunk: F.sequence(chunk["start"], chunk["start"] + chunk["size"] - 1)))
-    keeps = F.array_except(F.sequence(F.lit(1), F.size("lines")), dropped)
+    split = documents.select("doc_id", F.split("text", "\n").alias("lines"))
+    digests = _let(F.col("lines"), lambda lines: F.transform(line_pairs(lines), lambda pair: F.struct(
+        pair["start"].alias("start"), pair["size"].alias("size"),
+        F.unhex(F.sha2(F.array_join(F.slice(lines, pair["start"], pair["size"]), "\n"), 256)).alias("digest"))))
+    pairs = split.select("doc_id", F.explode(digests).alias("pair")).select("doc_id", "pair.*")
+    place = F.struct("doc_id", "start")
+    first = pairs.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    gone = (pairs.join(first, "digest").where(place != F.col("first")).groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("pairs"))
+            .select("doc_id", F.array_distinct(F.flatten(F.transform("pairs", lambda pair: F.sequence(
+                pair["start"], pair["start"] + pair["size"] - 1)))).alias("gone")))
+
+    keeps = F.array_except(F.sequence(F.lit(1), F.size("lines")), F.col("gone"))
     kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(
         F.array_join(_let(F.col("lines"), lambda all_lines: F.transform(keeps, lambda k: F.get(all_lines, k - 1))), "\n"))
-    n_removed = F.coalesce(F.aggregate("gone", F.lit(0), lambda total, chunk: total + chunk["size"]), F.lit(0))
+    n_removed = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone"))
     return (documents.select("doc_id", "text").join(gone, "doc_id", "left").withColumn("lines", F.split("text", "\n"))
             .select("doc_id", F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"), n_removed.cast("long").alias("n_removed"), kept.alias("kept")))
 
 
 def remove_repeated_chunks_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its lines, the lines removed as repeated chunks, and a digest of the text left."""
+    """Per document, its lines, the lines removed as repeated passages, and a digest of the text left."""
     left = remove_repeated_chunks(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_lines", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
