@@ -95,6 +95,11 @@ def test_likelihood_sums_all_segmentations():
     assert np.allclose(got, [0.2 * 0.1 + 0.1 * 0.3 * 0.1 + 0.1 * 0.05, 0.2 + 0.1 * 0.3])
 
 
+def test_long_pieces_are_used():
+    pieces = likelihood.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert {"▁international", "▁performance"} <= pieces.keys()
+
+
 def test_likelihood_of_odd_texts(texts):
     from pyspark.sql import functions as F
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
