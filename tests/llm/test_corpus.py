@@ -107,6 +107,14 @@ def test_likelihood_of_odd_texts(texts):
     assert len(got) == len(ODD) + 1 and got[0].n_tokens == 1 and all(row.score < 0 for row in got.values())
 
 
+def test_long_unseen_words_keep_their_own_likelihood(texts):
+    from pyspark.sql import functions as F
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = [" ".join(prose(1, 200)), "\u1200" * 100, "\u1200" * 200]
+    got = {row.doc_id: row.score for row in likelihood.score_texts(texts(rows), F.col("doc_id") == 0, path).collect()}
+    assert got[2] < 1.9 * got[1] < -1000
+
+
 def test_mix_meets_targets(texts):
     rows = [*ODD, *(" ".join(prose(k, 10 + 7 * k)) for k in range(60))]
     got = mixing.mix(texts(rows)).toPandas()

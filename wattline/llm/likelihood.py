@@ -169,7 +169,7 @@ def score_texts(documents: DataFrame, training: Column, vocabulary_path: str) ->
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"token": batch["token"], "times": batch["times"],
-                                "spelling": np.where(batch["token"] == signed(END)[0], 0.0, np.exp(speller.value(list(batch["word"]))))})
+                                "spelling": np.where(batch["token"] == signed(END)[0], UNKNOWN, speller.value(list(batch["word"])))})
 
     words = (documents.select("text", "training").mapInPandas(_word_rows, "token long, times long, word binary")
              .groupBy("token").agg(F.sum("times").alias("times"), F.min("word").alias("word"))
@@ -177,8 +177,11 @@ def score_texts(documents: DataFrame, training: Column, vocabulary_path: str) ->
     distinct, total = words.agg(F.count_if(F.col("times") > 0), F.coalesce(F.sum("times"), F.lit(0))).first()
     unseen = DISCOUNT * distinct / total if total else 1.0
     per_token = math.log10(total + distinct + 1)
-    words = words.select("token", F.when(F.col("times") > 0, 1).otherwise(0).alias("known"), (F.log10(F.col("times") + 1) - per_token).alias("base"), F.log10(
-        F.greatest(F.col("times") - DISCOUNT, F.lit(0.0)) / max(1, total) + unseen * F.greatest("spelling", F.lit(1e-300))).alias("model"), "times")
+    own = F.when(F.col("times") > 0, F.ln((F.col("times") - DISCOUNT) / max(1, total)))
+    spelled = F.col("spelling") + math.log(unseen)
+    model = F.coalesce(F.greatest(own, spelled) + F.log1p(F.exp(-F.abs(own - spelled))), spelled) / math.log(10)
+    words = words.select("token", F.when(F.col("times") > 0, 1).otherwise(0).alias("known"), (F.log10(F.col("times") + 1) - per_token).alias("base"),
+                         model.alias("model"), "times")
     top = words.orderBy(F.desc("times"), "token").limit(FREQUENT_WORDS).toArrow().to_pandas().sort_values("token")
     frequent = spark.sparkContext.broadcast([top[name].to_numpy() for name in ("token", "known", "base", "model")])
 
