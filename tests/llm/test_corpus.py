@@ -95,6 +95,30 @@ def test_likelihood_sums_all_segmentations():
     assert np.allclose(got, [0.2 * 0.1 + 0.1 * 0.3 * 0.1 + 0.1 * 0.05, 0.2 + 0.1 * 0.3])
 
 
+def test_pieces_are_weighted_by_all_words(spark):
+    scores = {"▁": -1.0, "▁a": -2.0, "a": -3.0, "b": -4.0, "ab": -5.0, "▁ab": -6.0, "ba": -7.0}
+    words = {"ab": 500, "ba": 3, "abba": 40, "b": 7, "ab" * 50: 2}
+    start = np.array([1 / (10 + k) for k in range(len(scores))])
+    start /= start.sum()
+    weights = dict(zip(scores, start, strict=True))
+    for _ in range(likelihood.PIECE_ROUNDS):
+        counts = dict(zip(scores, 10 * start, strict=True))
+        for word, times in words.items():
+            text = "▁" + word
+            ahead, behind = [1.0] + [0.0] * len(text), [0.0] * len(text) + [1.0]
+            fits = [(a, b) for b in range(1, len(text) + 1) for a in range(b) if text[a:b] in scores]
+            for a, b in fits:
+                ahead[b] += ahead[a] * weights[text[a:b]]
+            for a, b in sorted(fits, reverse=True):
+                behind[a] += behind[b] * weights[text[a:b]]
+            for a, b in fits:
+                counts[text[a:b]] += times * ahead[a] * weights[text[a:b]] * behind[b] / ahead[-1]
+        weights = {piece: count / sum(counts.values()) for piece, count in counts.items()}
+    table = spark.createDataFrame([(word.encode(), times) for word, times in words.items()], "word binary, times long").repartition(3)
+    got = likelihood.fit_pieces(scores, table)
+    assert got.keys() == scores.keys() and np.allclose([np.exp(got[piece]) for piece in scores], [weights[piece] for piece in scores], atol=1e-6)
+
+
 def test_long_pieces_are_used():
     pieces = likelihood.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     assert {"▁international", "▁performance"} <= pieces.keys()

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import math
 import os
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,10 +25,11 @@ from wattline.sources.tables import read_table
 
 #: Words whose counts every task holds; the counts of all others are joined.
 FREQUENT_WORDS = 1 << 18
-#: Training documents, at most, whose words weight the pieces.
-PIECE_DOCUMENTS = 2_000
 PIECE_ROUNDS = 6
-PIECE_WORDS = 10_000
+#: Bytes of words that are spelled together.
+PART_BYTES = 1 << 18
+#: Marks of keys that only begin a piece, and of keys that don't.
+PREFIX, NO_PIECE = -1, -2
 #: Taken off the count of each seen word, for words never seen.
 DISCOUNT = 0.75
 START = "▁"
@@ -39,85 +40,141 @@ END = np.array([0x1234567890ABCDEF], dtype=np.uint64)
 
 
 class Speller:
-    """Log-probability of words, summed over all their segmentations, for many words at once."""
+    """Log-probability of words, summed over all their segmentations, for many words at once.
+
+    A word opens with a piece that carries the mark of a word start, or with
+    the mark alone. A byte that is no piece counts as one of low probability.
+    """
 
     def __init__(self, pieces: dict[str, float]) -> None:
+        names = list(pieces)
+        self.unknown = len(names)
+        self.scores = np.array([*pieces.values(), UNKNOWN], dtype=np.float64)
+        self.bare = names.index(START) if START in pieces else self.unknown
+        self.least = np.full(len(names) + 1, -np.inf)
         self.tables = []
         for opening in (True, False):
-            own = {piece.removeprefix(START).encode(): score for piece, score in pieces.items() if piece.startswith(START) == opening}
-            keys = np.array([self._key(piece) for piece in own], dtype=np.uint64)
+            own: dict[int, int] = {}
+            for k, name in enumerate(names):
+                if name.startswith(START) == opening and name != START:
+                    piece, key = name.removeprefix(START).encode(), 0
+                    for byte in piece:
+                        key = (key * KEY_BASE + byte + 1) % (1 << 64)
+                        own.setdefault(key, PREFIX)
+                    own[key] = k
+                    if len(piece) == 1 and not opening:
+                        self.least[k] = UNKNOWN
+            keys = np.array([*own, 0], dtype=np.uint64)
             order = np.argsort(keys)
-            self.tables.append((keys[order], np.array(list(own.values()), dtype=np.float64)[order]))
-        self.longest = max(len(piece.removeprefix(START).encode()) for piece in pieces)
-        self.bare = pieces.get(START, UNKNOWN)
-
-    @staticmethod
-    def _key(piece: bytes) -> int:
-        key = 0
-        for byte in piece:
-            key = (key * KEY_BASE + byte + 1) % (1 << 64)
-        return key
-
-    def _scores(self, opening: bool, keys: np.ndarray) -> np.ndarray:
-        own, scores = self.tables[0 if opening else 1]
+            self.tables.append((keys[order], np.array([*own.values(), NO_PIECE])[order]))
+
+    def _find(self, opening: bool, keys: np.ndarray) -> np.ndarray:
+        own, pieces = self.tables[0 if opening else 1]
         at = np.minimum(np.searchsorted(own, keys), len(own) - 1)
-        return np.where(own[at] == keys, scores[at], -np.inf)
+        return np.where(own[at] == keys, pieces[at], NO_PIECE)
 
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        """Forward recursion in log space, over all words of one length together.
+    def _ways(self, words: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Every place where a piece fits into the words, as an arc between two nodes.
 
-        A word opens with a piece that carries the mark of a word start, or with
-        the mark alone. A byte that is no piece counts as one of low probability.
+        Words are taken from the longest to the shortest. Nodes are numbered by level: before the start mark,
+        after it, and after each further byte. Returns the order of the words, their last nodes,
+        the first node of each level, and start, end and piece of each arc, by end.
         """
-        results, lengths = np.zeros(len(words)), np.array([len(word) for word in words])
-        for n in np.unique(lengths):
-            same = np.flatnonzero(lengths == n)
-            letters = np.frombuffer(b"".join(words[k] for k in same), dtype=np.uint8).reshape(len(same), n).T.astype(np.uint64) + np.uint64(1)
-            reached = np.full((n + 1, len(same)), -np.inf)
-            for start in range(n):
-                before = np.full(len(same), self.bare) if start == 0 else reached[start]
-                keys = np.zeros(len(same), dtype=np.uint64)
-                for end in range(start, min(n, start + self.longest)):
-                    keys = keys * np.uint64(KEY_BASE) + letters[end]
-                    score = self._scores(False, keys)
-                    if end == start:
-                        score = np.maximum(score, UNKNOWN)
-                    way = before + score
-                    if start == 0:
-                        way = np.logaddexp(way, self._scores(True, keys))
-                    reached[end + 1] = np.logaddexp(reached[end + 1], way)
-            results[same] = reached[n]
+        lengths = np.array([len(word) for word in words])
+        order = np.argsort(-lengths, kind="stable")
+        lengths = lengths[order]
+        letters = np.frombuffer(b"".join(words[k] for k in order), dtype=np.uint8).astype(np.uint64) + np.uint64(1)
+        ranks = np.arange(len(words))
+        alive = np.searchsorted(-lengths, -np.arange(lengths[0] + 1), side="right")
+        levels = np.cumsum([0, len(words), *alive])
+        word = np.repeat(ranks, lengths)
+        firsts = np.cumsum(lengths) - lengths
+        place = np.arange(len(letters)) - firsts[word]
+        arcs = [(ranks, levels[1] + ranks, np.full(len(words), self.bare))]
+        for opening in (True, False):
+            at = firsts[lengths > 0] if opening else np.arange(len(letters))
+            keys, size = np.zeros(len(at), dtype=np.uint64), 0
+            while len(at):
+                keys = keys * np.uint64(KEY_BASE) + letters[at + size]
+                found, size = self._find(opening, keys), size + 1
+                piece = np.where(found < 0, self.unknown, found) if size == 1 and not opening else found
+                fits = piece >= 0
+                own = word[at[fits]]
+                arcs.append((own if opening else levels[place[at[fits]] + 1] + own, levels[place[at[fits]] + size + 1] + own, piece[fits]))
+                more = (found != NO_PIECE) & (place[at] + size < lengths[word[at]])
+                at, keys = at[more], keys[more]
+        start, end, piece = (np.concatenate(part) for part in zip(*arcs, strict=True))
+        by_end = np.argsort(end, kind="stable")
+        return order, levels[lengths + 1] + ranks, levels, start[by_end], end[by_end], piece[by_end]
+
+    def _reach(self, levels: np.ndarray, start: np.ndarray, end: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Log-probability of reaching each node, over all ways there."""
+        reached = np.zeros(levels[-1])
+        firsts = np.searchsorted(end, np.arange(levels[-1] + 1))
+        for low, high in zip(levels[1:-1], levels[2:], strict=True):
+            a, b = firsts[low], firsts[high]
+            ways, begins = reached[start[a:b]] + weights[a:b], firsts[low:high] - a
+            most = np.maximum.reduceat(ways, begins)
+            reached[low:high] = most + np.log(np.add.reduceat(np.exp(ways - most[end[a:b] - low]), begins))
+        return reached
+
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        results = np.zeros(len(words))
+        for part in _parts(words):
+            order, last, levels, start, end, piece = self._ways(words[part])
+            results[part][order] = self._reach(levels, start, end, np.maximum(self.scores, self.least)[piece])[last]
         return results
 
+    def expected(self, words: list[bytes], times: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """How often each piece is used if every word is shared among its segmentations by their probability under ``scores``."""
+        counts = np.zeros(len(scores))
+        for part in _parts(words):
+            order, last, levels, start, end, piece = self._ways(words[part])
+            weights = np.maximum(scores, self.least)[piece]
+            reached = self._reach(levels, start, end, weights)
+            used, flow = np.exp(reached[start] + weights - reached[end]), np.zeros(levels[-1])
+            flow[last] = times[part][order]
+            bounds = np.searchsorted(end, levels)
+            for a, b in zip(bounds[-2:0:-1], bounds[:1:-1], strict=True):
+                used[a:b] *= flow[end[a:b]]
+                np.add.at(flow, start[a:b], used[a:b])
+            counts += np.bincount(piece, used, minlength=len(scores))
+        return counts
+
+
+def _parts(words: list[bytes]) -> list[slice]:
+    """Slices of ``words`` with about ``PART_BYTES`` each."""
+    parts = np.cumsum([len(word) for word in words]) // PART_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(words)]
+    return [slice(a, b) for a, b in zip(edges, edges[1:], strict=False) if a < b]
 
-def fit_pieces(scores: dict[str, float], words: list[str]) -> dict[str, float]:
-    """Log-probabilities of the pieces: a Zipf law over the vocabulary's order, refined on ``words``.
 
-    Each round shares every word among its segmentations by their present probability.
+def fit_pieces(scores: dict[str, float], words: DataFrame) -> dict[str, float]:
+    """Log-probabilities of the pieces: a Zipf law over the vocabulary's order, refined on all of ``words(word, times)``.
+
+    Each round shares every word among its segmentations by their present
+    probability, as often as it occurs. The driver gets one number per piece.
     """
-    ranked = sorted(scores, key=lambda piece: -scores[piece])
-    weights = {piece: 1 / (10 + rank) for rank, piece in enumerate(ranked)}
-    start = {piece: 1000 * weight / sum(weights.values()) for piece, weight in weights.items()}
-    longest = max(map(len, scores))
-    pieces = {piece: math.log(count / 1000) for piece, count in start.items()}
+    context = words.sparkSession.sparkContext
+    ranks = {piece: rank for rank, piece in enumerate(sorted(scores, key=lambda piece: -scores[piece]))}
+    start = np.array([1 / (10 + ranks[piece]) for piece in scores])
+    start /= start.sum()
+    speller, fitted = context.broadcast(Speller(scores)), np.log(start)
     for _ in range(PIECE_ROUNDS):
-        counts = defaultdict(float, {piece: 0.01 * count for piece, count in start.items()})
-        for word in words:
-            word = START + word[:64]
-            n = len(word)
-            arcs = [(a, b, math.exp(pieces[word[a:b]])) for b in range(1, n + 1) for a in range(max(0, b - longest), b) if word[a:b] in pieces]
-            ahead, behind = [1.0] + [0.0] * n, [0.0] * n + [1.0]
-            for a, b, p in arcs:
-                ahead[b] += ahead[a] * p
-            if ahead[n] <= 0:
-                continue
-            for a, b, p in sorted(arcs, key=lambda arc: -arc[0]):
-                behind[a] += behind[b] * p
-            for a, b, p in arcs:
-                counts[word[a:b]] += ahead[a] * p * behind[b] / ahead[n]
-        total = sum(counts.values())
-        pieces = {piece: math.log(count / total) for piece, count in counts.items() if count > 0}
-    return pieces
+        present = context.broadcast(np.append(fitted, UNKNOWN))
+
+        def count(batches: Iterator[pd.DataFrame], present: Broadcast = present) -> Iterator[pd.DataFrame]:
+            counts = np.zeros(len(present.value))
+            for batch in batches:
+                counts += speller.value.expected(list(batch["word"]), batch["times"].to_numpy(dtype=np.float64), present.value)
+            used = np.flatnonzero(counts[:-1])
+            yield pd.DataFrame({"piece": used, "n": counts[used]})
+
+        found = words.mapInPandas(count, "piece int, n double").groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
+        counts = 10 * start
+        counts[found["piece"].to_numpy()] += found["n"].to_numpy()
+        fitted = np.log(counts / counts.sum())
+    return dict(zip(scores, fitted.tolist(), strict=True))
 
 
 @lru_cache(maxsize=2)
@@ -159,11 +216,9 @@ def score_texts(documents: DataFrame, training: Column, vocabulary_path: str) ->
     """
     spark = documents.sparkSession
     documents = documents.select("doc_id", F.col("text").cast("binary").alias("text"), training.alias("training"))
-    parts = 1 << 30
-    share = min(1.0, PIECE_DOCUMENTS / max(1, documents.count()))
-    texts = documents.where("training").where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < int(share * parts)).select("text").toArrow()
-    sample = sorted({word for text in texts["text"].to_pylist() for word in (text or b"").lower().split()})
-    pieces = fit_pieces(vocabulary(vocabulary_path), [word.decode() for word in sample[::max(1, len(sample) // PIECE_WORDS)]])
+    counted = (documents.select("text", "training").mapInPandas(_word_rows, "token long, times long, word binary")
+               .groupBy("token").agg(F.sum("times").alias("times"), F.min("word").alias("word")).checkpoint())
+    pieces = fit_pieces(vocabulary(vocabulary_path), counted.where("times > 0 and length(word) > 0").select("word", "times"))
     speller = spark.sparkContext.broadcast(Speller(pieces))
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,9 +226,7 @@ def score_texts(documents: DataFrame, training: Column, vocabulary_path: str) ->
             yield pd.DataFrame({"token": batch["token"], "times": batch["times"],
                                 "spelling": np.where(batch["token"] == signed(END)[0], UNKNOWN, speller.value(list(batch["word"])))})
 
-    words = (documents.select("text", "training").mapInPandas(_word_rows, "token long, times long, word binary")
-             .groupBy("token").agg(F.sum("times").alias("times"), F.min("word").alias("word"))
-             .mapInPandas(spell, "token long, times long, spelling double").checkpoint())
+    words = counted.mapInPandas(spell, "token long, times long, spelling double").checkpoint()
     distinct, total = words.agg(F.count_if(F.col("times") > 0), F.coalesce(F.sum("times"), F.lit(0))).first()
     unseen = DISCOUNT * distinct / total if total else 1.0
     per_token = math.log10(total + distinct + 1)
