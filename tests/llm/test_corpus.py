@@ -187,6 +187,14 @@ def test_junk_scores_low(texts):
     assert all(got[k] for k in range(400)) and not any(got[k] for k in range(400, 441))
 
 
+def test_repeated_words_are_found_after_a_clean_opening():
+    opening, few = [f"word{k}" for k in range(600)], prose(1, 20)
+    draw = random.Random(5)
+    junk = [draw.choice(few) for _ in range(400)]
+    assert quality.votes(" ".join(opening).encode())[5] == quality.GOOD
+    assert quality.votes(" ".join(opening + junk).encode())[5] == quality.BAD
+
+
 def test_segments_match_the_recursive_definition():
     def recursive(scores, low, high):
         sums = np.concatenate([[0], np.cumsum(scores)])

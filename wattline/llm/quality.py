@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import batched
 from operator import eq
 
 import numpy as np
@@ -23,6 +24,7 @@ from wattline.sources.tables import read_table
 BAD, GOOD, NONE = 0, 1, 2
 LABELLERS = 9
 FEATURES = 1 << 16
+BLOCK = 200
 #: Documents that the linear scorer is fitted on at most; the vote statistics cover all.
 TRAINING_DOCUMENTS = 5_000
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>{}[]=\\^~"))
@@ -35,7 +37,8 @@ def votes(text: bytes | None) -> list[int]:
 
     In order: symbols, words that end in a symbol or exclamation, capitals,
     exclamations, the commonest word, repeated words, words equal to the one before,
-    repeated three-word runs and repeated lines. Each
+    repeated three-word runs and repeated lines. Repeated words are counted in each
+    block of ``BLOCK`` words, since their share grows with length, and the worst block votes. Each
     kind of junk moves several of them, which is what their agreement is measured by.
     """
     text = text or b""
@@ -51,7 +54,7 @@ def votes(text: bytes | None) -> list[int]:
         (CAPITALS[raw].mean(), 0.1, 0.3),
         (SHOUTS[raw].mean(), 0.005, 0.03),
         (max(counts.values()) / (len(words) + 10), 0.15, 0.3),
-        (1 - len(set(words[:200])) / min(200, len(words)), 0.45, 0.7),
+        (max(1 - len(set(block)) / len(block) for block in batched(words, BLOCK)), 0.45, 0.7),
         (sum(map(eq, words, words[1:])) / len(words), 0.03, 0.2),
         (1 - len(set(zip(words, words[1:], words[2:], strict=False))) / max(1, len(words) - 2) if len(words) > 2 else 0, 0.1, 0.4),
         (1 - len(set(lines)) / len(lines), 0.05, 0.3),
@@ -85,8 +88,8 @@ def posterior(patterns: np.ndarray, prior: float, chance: np.ndarray) -> np.ndar
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Cells and values of a text's hashed features: word shares, first and last bytes of words, variety, length and votes."""
+def features(text: bytes | None, given: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Cells and values of a text's hashed features, with the votes ``given`` on it: word shares, first and last bytes of words, variety, length and votes."""
     text = text or b""
     hashes = word_hashes(text.lower())
     n = max(1, len(hashes))
@@ -95,18 +98,18 @@ def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(text, dtype=np.uint8)
     firsts, first_times = np.unique(raw[starts] >> 4, return_counts=True)
     lasts, last_times = np.unique(raw[ends - 1], return_counts=True)
-    marks = 3 * np.arange(LABELLERS) + votes(text)
+    marks = 3 * np.arange(LABELLERS) + given
     cells = [np.arange(3), 320 + marks, 16 + firsts, 64 + lasts.astype(np.int64), 512 + (values % np.uint64(FEATURES - 512)).astype(np.int64)]
     return np.concatenate(cells), np.concatenate([[1, len(values) / n, min(1, n / 50)], np.ones(LABELLERS), first_times / n, 2 * last_times / n,
                                                   np.sqrt(times / n) / 4])
 
 
-def fit_scorer(texts: list[bytes], labels: np.ndarray, rounds: int = 60) -> np.ndarray:
+def fit_scorer(texts: list[bytes], given: np.ndarray, labels: np.ndarray, rounds: int = 60) -> np.ndarray:
     """Weights of a logistic scorer fitted to soft labels, by gradient steps of adapted size."""
     weights, slopes = np.zeros(FEATURES), np.full(FEATURES, 1e-8)
     if not texts:
         return weights
-    rows = [features(text) for text in texts]
+    rows = list(map(features, texts, given))
     cells, values = (np.concatenate(part) for part in zip(*rows, strict=True))
     row = np.repeat(np.arange(len(rows)), [len(c) for c, _ in rows])
     for _ in range(rounds):
@@ -144,13 +147,14 @@ def score_quality(documents: DataFrame, training_documents: int = TRAINING_DOCUM
     share = min(1.0, training_documents / max(1.0, counts.sum()))
     sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < int(share * parts)).select("text").toArrow()
     texts = [text for text in sample["text"].to_pylist() if text]
-    labels = posterior(np.array([votes(text) for text in texts], dtype=np.int64).reshape(-1, LABELLERS), prior, chance)
-    weights = documents.sparkSession.sparkContext.broadcast(fit_scorer(texts, labels))
+    given = np.array([votes(text) for text in texts], dtype=np.int64).reshape(-1, LABELLERS)
+    weights = documents.sparkSession.sparkContext.broadcast(fit_scorer(texts, given, posterior(given, prior, chance)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = posterior(np.array([votes(text) for text in batch["text"]], dtype=np.int64).reshape(-1, LABELLERS), prior, chance)
-            sums = [float(weights.value[cells] @ values) for cells, values in map(features, batch["text"])]
+            own = np.array([votes(text) for text in batch["text"]], dtype=np.int64).reshape(-1, LABELLERS)
+            found = posterior(own, prior, chance)
+            sums = [float(weights.value[cells] @ values) for cells, values in map(features, batch["text"], own)]
             blank = np.array([not (text and text.strip()) for text in batch["text"]], dtype=bool)
             quality = np.where(blank, 0.0, 1 / (1 + np.exp(-np.clip(np.array(sums), -30, 30))))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "weak_label": found, "quality": quality, "good": quality >= 0.5})
