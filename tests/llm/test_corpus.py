@@ -181,6 +181,14 @@ def test_outliers_are_rejected(texts):
     assert not got[250] and sum(got.values()) == 250
 
 
+def test_single_text_of_a_source_is_measured_by_its_language(spark):
+    rows = [(k, " ".join(prose(k, 80)), "en", "large") for k in range(250)]
+    rows += [(250, "# $ % & " * 3 + " ".join(f"#{w}$%&" for w in prose(1, 60)), "en", "small"), (251, " ".join(prose(251, 80)), "en", "other"),
+             (252, rows[0][1], None, None), (253, "# $ % & " * 3 + " ".join(f"#{w}$%&" for w in prose(2, 60)), None, "small")]
+    got = {row.doc_id: row.kept for row in rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert {k for k, kept in got.items() if not kept} == {250, 253}
+
+
 def test_junk_scores_low(texts):
     rows = [*(" ".join(prose(k, 80)) for k in range(400)), *(" ".join(f"{w}###" for w in prose(k, 60)) for k in range(40)), None]
     got = {row.doc_id: row.good for row in quality.score_quality(texts(rows)).collect()}

@@ -61,14 +61,16 @@ def _distance(mean: list[Column], covariance: list[list[Column]]) -> tuple[dict[
     return factor, sum((part * part for part in solved), F.lit(0.0))
 
 
-def robust_distances(rows: DataFrame) -> DataFrame:
-    """Add ``distance`` to ``rows(group, *SHARES)``: squared, from the centre of each row's group.
+def robust_distances(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``distance`` to ``rows(group, *SHARES)``: squared, from the centre of the group that each row names.
+
+    ``members(group, *SHARES)`` are the texts that each group's centre is fitted to.
 
     The first centre is the group's median with independent spreads. Each step
     then takes the central rows and fits mean and covariance to them, which
     never raises the covariance's determinant. Only sums for each group are shuffled.
     """
-    medians = rows.groupBy("group").agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in SHARES))
+    medians = members.groupBy("group").agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in SHARES))
     model = medians.select("group", *(F.get(name, 1).alias(f"m{i}") for i, name in enumerate(SHARES)), *(
         (F.pow((F.get(name, 2) - F.get(name, 0)) / 1.35, 2) + FLOOR[i] if i == j else F.lit(0.0)).alias(f"c{i}{j}")
         for i, name in enumerate(SHARES) for j in range(i + 1)))
@@ -76,9 +78,9 @@ def robust_distances(rows: DataFrame) -> DataFrame:
         factor, distance = _distance([F.col(f"m{i}") for i in range(len(SHARES))], [[F.col(f"c{i}{j}") for j in range(i + 1)] for i in range(len(SHARES))])
         for name, column in factor.items():
             model = model.withColumn(name, column)
-        measured = rows.join(model, "group").select(*rows.columns, distance.alias("distance"))
         if step == STEPS:
-            return measured
+            return rows.join(model, "group").select(*rows.columns, distance.alias("distance"))
+        measured = members.join(model, "group").select(*members.columns, distance.alias("distance"))
         edge = measured.groupBy("group").agg(F.percentile_approx("distance", CENTRAL).alias("edge"))
         sums = measured.join(edge, "group").where("distance <= edge").groupBy("group").agg(
             *(F.avg(name).alias(f"m{i}") for i, name in enumerate(SHARES)),
@@ -103,12 +105,16 @@ def apply_rules(documents: DataFrame) -> DataFrame:
         F.sqrt(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(5))).alias("dup_lines"), F.sqrt(F.col("n_repeat_words") / F.col("n_words")).alias("repeats"))
     by_both = sound.groupBy("lang", "source").agg(F.count("*").alias("n"))
     by_lang = by_both.groupBy("lang").agg(F.sum("n").alias("n_lang"))
+    own, language = F.to_json(F.struct("lang", "source")), F.concat(F.lit("language "), F.to_json(F.struct("lang")))
     names = by_both.join(by_lang.withColumnRenamed("lang", "l"), F.col("lang").eqNullSafe(F.col("l"))).select(
-        F.to_json(F.struct("lang", "source")).alias("own"), F.when(F.col("n") >= LEAST_GROUP, F.to_json(F.struct("lang", "source")))
-        .when(F.col("n_lang") >= LEAST_GROUP, F.to_json(F.struct("lang"))).otherwise("all").alias("group"))
-    grouped = sound.withColumn("own", F.to_json(F.struct("lang", "source"))).join(names, "own").drop("own")
+        own.alias("own"), language.alias("language"), F.when(F.col("n") >= LEAST_GROUP, own)
+        .when(F.col("n_lang") >= LEAST_GROUP, language).otherwise("all").alias("group")).checkpoint()
+    grouped = sound.withColumn("own", own).join(names.select("own", "group"), "own").drop("own")
+    # A language or the whole corpus is fitted to all its texts, those of large groups too, if any row needs it.
+    fitted = names.select("own", F.explode(F.array("own", "language", F.lit("all"))).alias("group")).join(names.select("group").distinct(), "group", "left_semi")
+    members = sound.select(own.alias("own"), *SHARES).join(fitted, "own").select("group", *SHARES)
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    judged = robust_distances(grouped).select(*columns, "distance", (F.col("distance") <= LIMIT).alias("kept"))
+    judged = robust_distances(grouped, members).select(*columns, "distance", (F.col("distance") <= LIMIT).alias("kept"))
     return judged.unionByName(counts.where("base_failed").select(*columns, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept")))
 
 
