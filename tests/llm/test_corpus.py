@@ -89,6 +89,14 @@ def test_fingerprints_follow_the_edit(texts):
     assert got[3].fingerprint == got[4].fingerprint
 
 
+def test_fingerprints_of_very_long_texts_follow_the_edit():
+    band = np.ones(fingerprints.BUCKETS, dtype=bool)
+    words = [f"w{k}" for k in range(450_000)]
+    own, edited, other = (fingerprints.fingerprint(" ".join(part).encode(), band) for part in (
+        words[:200_000], words[:190_000] + words[200_000:210_000], words[220_000:420_000]))
+    assert fingerprints.likeness(own, edited) > 0.6 and fingerprints.likeness(own, other) < 0.1
+
+
 def test_likelihood_sums_all_segmentations():
     pieces = {"▁": np.log(0.1), "▁a": np.log(0.2), "a": np.log(0.3), "b": np.log(0.1), "ab": np.log(0.05)}
     got = np.exp(likelihood.Speller(pieces)([b"ab", b"a"]))

@@ -4,8 +4,9 @@ A fingerprint looks only at terms whose inverse document frequency lies in a
 middle band. Such terms, distinct and sorted, are hashed once for each of many
 randomised subsets of the lexicon. Small subsets hold few terms of a text, so an
 edit leaves many of them unchanged, and the share of equal hashes says how much
-two texts have in common. Subsets come in tiers, of the whole lexicon, an eighth
-and a sixty-fourth, so that long texts have subsets with few terms too.
+two texts have in common. Subsets come in tiers, of the whole lexicon, an eighth,
+a sixty-fourth and so on while a text has terms there, so that texts of any length
+have subsets with few terms.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from wattline.llm.words import mixed, word_hashes
 from wattline.sources.tables import read_table
 
 BUCKETS = 1 << 20
-TIERS = 3
 SUBSETS = 64
+#: As many as the bits of a hash allow, far more than any text fills.
+MOST_TIERS = 19
 #: Terms in more than this share of all texts are too common to tell texts apart.
 COMMON = 0.1
 #: A tier is precise enough when at most so many of its subsets have terms.
@@ -55,26 +57,33 @@ def in_band(documents: DataFrame) -> np.ndarray:
 
 
 def fingerprint(text: bytes, band: np.ndarray) -> bytes:
-    """One byte per subset, 0 for a subset without terms. A text without terms in the band uses all its terms."""
+    """One byte per subset, 0 for a subset without terms, for each tier up to the last with terms.
+
+    A text without terms in the band uses all its terms.
+    """
     terms = np.unique(word_hashes(text.lower()))
     kept = terms[band[(terms % np.uint64(BUCKETS)).astype(np.int64)]]
     terms = kept if len(kept) else terms
-    cells = np.zeros((TIERS, SUBSETS), dtype=np.uint64)
     draw = mixed(terms ^ np.uint64(0x2545F4914F6CDD1D))
-    for tier in range(TIERS):
-        chosen = (draw & np.uint64(8 ** tier - 1)) == 0
-        np.add.at(cells[tier], (draw[chosen] >> np.uint64(58)).astype(np.int64), terms[chosen] | np.uint64(1))
+    tiers: list[np.ndarray] = []
+    while len(terms) or not tiers:
+        tiers.append(np.zeros(SUBSETS, dtype=np.uint64))
+        np.add.at(tiers[-1], (draw >> np.uint64(58)).astype(np.int64), terms | np.uint64(1))
+        sparser = (draw & np.uint64(8 ** len(tiers) - 1)) == 0 if len(tiers) < MOST_TIERS else np.zeros(len(terms), dtype=bool)
+        terms, draw = terms[sparser], draw[sparser]
+    cells = np.array(tiers)
     hashes = mixed(cells) % np.uint64(255) + np.uint64(1)
     return np.where(cells == 0, np.uint64(0), hashes).astype(np.uint8).tobytes()
 
 
 def likeness(one: bytes, other: bytes) -> float:
     """Share of equal hashes among subsets with terms, in the first tier that isn't crowded; 1 if neither has any."""
-    a, b = (np.frombuffer(x, dtype=np.uint8).reshape(TIERS, SUBSETS) for x in (one, other))
+    size = max(len(one), len(other))
+    a, b = (np.frombuffer(x.ljust(size, b"\0"), dtype=np.uint8).reshape(-1, SUBSETS) for x in (one, other))
     used = (a > 0) | (b > 0)
     if one == other:
         return 1.0
-    tier = next((k for k in range(TIERS) if used[k].sum() <= CROWDED), TIERS - 1)
+    tier = next((k for k in range(len(used)) if used[k].sum() <= CROWDED), len(used) - 1)
     return float(((a[tier] == b[tier]) & used[tier]).sum() / max(1, used[tier].sum()))
 
 
