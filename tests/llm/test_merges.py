@@ -29,16 +29,15 @@ def made_up(seed: int) -> str:
 def test_ids_equal_the_library_and_decode_to_the_text(spark, texts):
     rows = [*ODD, *map(made_up, range(60)), *ODD[:5]]
     path = merges.multilingual_ranks()
-    encoded = merges.encode(texts(rows), path)
-    got = {row.doc_id: row for row in encoded.select("doc_id", "ids", merges.decode(encoded.ids, path).alias("decoded")).collect()}
+    got = {row.doc_id: row for row in merges.decode(merges.encode(texts(rows), path), path).collect()}
     assert [np.frombuffer(got[k].ids, dtype="<u4").tolist() for k in range(len(rows))] == library_ids(path, rows)
-    assert [bytes(got[k].decoded) for k in range(len(rows))] == [(text or "").encode() for text in rows]
+    assert [bytes(got[k].text) for k in range(len(rows))] == [(text or "").encode() for text in rows]
 
 
 def test_words_are_numbered_anew_when_too_many_are_known(spark, texts, monkeypatch):
     monkeypatch.setattr(merges, "KNOWN_WORDS", 10)
     rows = [made_up(k) for k in range(30)]
-    batches = [texts(rows[k:k + 3]).toPandas() for k in range(0, 30, 3)]
+    batches = [batch for k in range(0, 30, 3) for batch in texts(rows[k:k + 3]).toArrow().to_batches()]
     run = {}
 
     class Table:
@@ -47,11 +46,11 @@ def test_words_are_numbered_anew_when_too_many_are_known(spark, texts, monkeypat
         def select(self, *_):
             return self
 
-        def mapInPandas(self, function, _):
-            run["rows"] = [ids for batch in function(iter(batches)) for ids in batch["ids"]]
+        def mapInArrow(self, function, _):
+            run["rows"] = [ids for batch in function(iter(batches)) for ids in batch["ids"].to_pylist()]
 
     merges.encode(Table(), merges.multilingual_ranks())
-    order = [text for batch in batches for text in batch["text"]]
+    order = [text for batch in batches for text in batch["text"].to_pylist()]
     assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in run["rows"]] == library_ids(merges.multilingual_ranks(), order)
 
 

@@ -15,18 +15,22 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm.packing import SPLIT_PATTERN
+from wattline.llm.slices import row_slices
 from wattline.sources.tables import read_table
 
 #: A task forgets its words when it knows this many and starts to number them anew.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
+#: Likewise for the pairs of tokens that it has looked up.
+KNOWN_PAIRS = 1 << 20
 NEVER = -1
 
 
@@ -37,7 +41,7 @@ class Ranks:
         self.rank = tokens
         self.token = {rank: token for token, rank in tokens.items()}
         self.byte = [tokens[bytes([value])] for value in range(256)]
-        self._merged: dict[tuple[int, int], int] = {}
+        self.merged = _Merged(self.rank, self.token)
         self.sizes = np.zeros(max(self.token) + 1, dtype=np.int64)
         self.sizes[list(self.token)] = [len(token) for token in self.token.values()]
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -49,11 +53,18 @@ class Ranks:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
-    def merged(self, left: int, right: int) -> int:
-        """Rank of the token that ``left`` and ``right`` make together, or ``NEVER``."""
-        found = self._merged.get((left, right))
-        if found is None:
-            found = self._merged[left, right] = self.rank.get(self.token[left] + self.token[right], NEVER)
+
+class _Merged(dict):
+    """For ``left << 32 | right``, the rank of the token that both make together, or ``NEVER``."""
+
+    def __init__(self, rank: dict[bytes, int], token: dict[int, bytes]) -> None:
+        super().__init__()
+        self._rank, self._token = rank, token
+
+    def __missing__(self, pair: int) -> int:
+        if len(self) > KNOWN_PAIRS:
+            self.clear()
+        found = self[pair] = self._rank.get(self._token[pair >> 32] + self._token[pair & 0xFFFFFFFF], NEVER)
         return found
 
 
@@ -64,6 +75,7 @@ def _read_ranks(path: str) -> Ranks:
 
 def replay_merges(words: list[bytes], ranks: Ranks) -> list[list[int]]:
     """The token ids of every word, found by one replay of all merges over all words."""
+    merged = ranks.merged
     token: list[int] = []
     after: list[int] = []  # place of the next token of the same word
     before: list[int] = []
@@ -76,7 +88,7 @@ def replay_merges(words: list[bytes], ranks: Ranks) -> list[list[int]]:
         token += own
         after += range(start + 1, end + 1)
         before += range(start - 1, end - 1)
-        pair += map(ranks.merged, own, own[1:])
+        pair += [merged[left << 32 | right] for left, right in pairwise(own)]
         if own:
             after[-1] = before[start] = NEVER
             pair.append(NEVER)
@@ -88,15 +100,12 @@ def replay_merges(words: list[bytes], ranks: Ranks) -> list[list[int]]:
     ahead = list(places)
     heapq.heapify(ahead)
 
-    def note(place: int) -> int:
-        """Index the pair that now starts at ``place``."""
-        rank = pair[place] = ranks.merged(token[place], token[after[place]])
-        if rank != NEVER:
-            if rank not in places:
-                places[rank] = []
-                heapq.heappush(ahead, rank)
+    def index(place: int, rank: int) -> None:
+        if rank in places:
             places[rank].append(place)
-        return rank
+        else:
+            places[rank] = [place]
+            heapq.heappush(ahead, rank)
 
     while ahead:
         rank = heapq.heappop(ahead)
@@ -104,19 +113,24 @@ def replay_merges(words: list[bytes], ranks: Ranks) -> list[list[int]]:
         for k, place in enumerate(waiting):
             if pair[place] != rank:  # a neighbour was merged since
                 continue
-            gone = after[place]
-            token[place], after[place], pair[gone] = rank, after[gone], NEVER
-            new = []
-            if after[place] == NEVER:
-                pair[place] = NEVER
-            else:
-                before[after[place]] = place
-                new.append(note(place))
-            if before[place] != NEVER:
-                new.append(note(before[place]))
-            if any(NEVER < other < rank for other in new):  # it goes before the rest of this merge
-                places.setdefault(rank, []).extend(waiting[k + 1:])
-                heapq.heappush(ahead, rank)
+            gone, previous = after[place], before[place]
+            following = after[place] = after[gone]
+            token[place], pair[gone], pair[place] = rank, NEVER, NEVER
+            lower = False
+            if following != NEVER:
+                before[following] = place
+                new = pair[place] = merged[rank << 32 | token[following]]
+                if new != NEVER:
+                    index(place, new)
+                    lower = new < rank
+            if previous != NEVER:
+                new = pair[previous] = merged[token[previous] << 32 | rank]
+                if new != NEVER:
+                    index(previous, new)
+                    lower = lower or new < rank
+            if lower:  # the new pair goes before the rest of this merge
+                for other in waiting[k + 1:]:
+                    index(other, rank)
                 break
 
     ids = []
@@ -153,42 +167,41 @@ def encode(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     encoded. An empty table gives an empty result.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, words = _read_ranks(ranks_path), regex.compile(pattern)
         numbers = _Numbers()
         flat, starts, sizes = (np.empty(0, dtype=kind) for kind in ("<u4", np.int64, np.int64))
-        for batch in batches:
+        for rows in row_slices(batches):
             if len(numbers) > KNOWN_WORDS:
                 numbers, flat, starts, sizes = _Numbers(), flat[:0], starts[:0], sizes[:0]
-            texts = [np.fromiter(map(numbers.__getitem__, words.findall(text or "")), dtype=np.int64) for text in batch["text"]]
+            texts = [np.fromiter(map(numbers.__getitem__, words.findall(text.as_py() or "")), dtype=np.int64) for text in rows["text"]]
             new = [word.encode() for word in list(numbers)[len(starts):]]
             merged = iter(replay_merges([word for word in new if word not in ranks.rank], ranks))
             ids = [[ranks.rank[word]] if word in ranks.rank else next(merged) for word in new]
             sizes = np.append(sizes, np.array([len(own) for own in ids], dtype=np.int64))
             flat = np.append(flat, np.array([each for own in ids for each in own], dtype="<u4"))
             starts = np.cumsum(sizes) - sizes
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [flat[_ranges(starts[text], sizes[text])].tobytes() for text in texts]})
+            ids = pa.array([flat[_ranges(starts[text], sizes[text])].tobytes() for text in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], ids], ["doc_id", "ids"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary")
 
 
-def decode(ids: Column, ranks_path: str) -> Column:
-    """The UTF-8 bytes that token ids, as :func:`encode` returns them, stand for. Null stays null."""
+def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """Add ``text``, the UTF-8 bytes that ``ids`` stand for, to rows as :func:`encode` returns them."""
 
-    @F.pandas_udf("binary")
-    def run(rows: pd.Series) -> pd.Series:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = _read_ranks(ranks_path)
+        for rows in row_slices(batches):
+            texts = []
+            for ids in rows["ids"]:
+                own = np.frombuffer(ids.as_buffer(), dtype="<u4")
+                texts.append(ranks.bytes[_ranges(ranks.starts[own], ranks.sizes[own])].tobytes())
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.binary())], [*rows.schema.names, "text"])
 
-        def text(own: bytes | None) -> bytes | None:
-            if own is None:
-                return None
-            each = np.frombuffer(own, dtype="<u4")
-            return ranks.bytes[_ranges(ranks.starts[each], ranks.sizes[each])].tobytes()
-
-        return rows.map(text)
-
-    return run(ids)
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.mapInArrow(run, f"doc_id {kind}, ids binary, text binary")
 
 
 def multilingual_ranks() -> str:
@@ -198,6 +211,6 @@ def multilingual_ranks() -> str:
 
 def encode_and_decode_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of the text they decode to."""
-    encoded = encode(read_table(spark, folder, "documents"), multilingual_ranks())
-    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(decode(F.col("ids"), multilingual_ranks()), 256).alias("decoded_sha256"))
+    decoded = decode(encode(read_table(spark, folder, "documents"), multilingual_ranks()), multilingual_ranks())
+    return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))

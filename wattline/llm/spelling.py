@@ -19,10 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.llm.saved import SavedTables
+from wattline.llm.slices import row_slices
 from wattline.llm.words import mixed, signed
 
 LEAST_LETTERS = 7
@@ -30,7 +32,7 @@ LEAST_COUNT = 2
 #: A word is a variant of a neighbour that is this many times as common.
 RATIO = 10
 #: Words that a task counts before it hands them on.
-HELD_WORDS = 1 << 20
+HELD_WORDS = 1 << 17
 
 LETTERS = "[A-Za-zÀ-ÿ]"
 LOWER = {ord(letter): letter.lower() for letter in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
@@ -49,22 +51,22 @@ def count_words(documents: DataFrame, least_letters: int = LEAST_LETTERS, least_
     """
     runs = re.compile(f"{LETTERS}{{{least_letters},}}")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
 
-        def counted() -> pd.DataFrame:
-            return pd.DataFrame({"word": [word.translate(LOWER) for word in counts], "n": list(counts.values())})
+        def counted() -> pa.RecordBatch:
+            words = pa.array([word.translate(LOWER) for word in counts], pa.string())
+            return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
 
-        for batch in batches:
-            for text in batch["text"]:
-                counts.update(runs.findall(text or ""))
-                if len(counts) > HELD_WORDS:
-                    yield counted()
-                    counts.clear()
-        if counts:
-            yield counted()
+        for rows in row_slices(batches):
+            for text in rows["text"]:
+                counts.update(runs.findall(text.as_py() or ""))
+            if len(counts) > HELD_WORDS:
+                yield counted()
+                counts.clear()
+        yield counted()
 
-    counts = documents.select("text").mapInPandas(run, "word string, n long")
+    counts = documents.select("text").mapInArrow(run, "word string, n long")
     return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
