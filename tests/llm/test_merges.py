@@ -56,10 +56,21 @@ def test_words_are_numbered_anew_when_too_many_are_known(spark, texts, monkeypat
 
 def test_a_merge_that_gives_a_lower_rank_makes_way_for_it():
     singles = {bytes([value]): value + 10 for value in range(256)}
-    ranks = {**singles, b"ab": 300, b"abc": 5, b"bc": 400, b"abab": 301, b"cc": 302}
+    ranks = {**singles, b"ab": 300, b"abc": 5, b"bc": 400, b"abab": 301, b"cc": 302, b"xyz": 500}
     encoding = Encoding("low", pat_str=r"[^ ]+| ", mergeable_ranks=ranks, special_tokens={})
-    words = ["abcab", "abababc", "bcabcc", "ababcabcbc", "cabcabab"]
-    assert merges.replay_merges([word.encode() for word in words], merges.Ranks(ranks)) == [encoding.encode_ordinary(word) for word in words]
+    words = ["abcab", "abababc", "xyz", "bcabcc", "ababcabcbc", "cabcabab", "abab"]
+    ids, sizes = merges.replay_merges([word.encode() for word in words], merges.Ranks(ranks))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [encoding.encode_ordinary(word) for word in words]
+
+
+def test_many_replays_give_what_one_gives(monkeypatch):
+    ranks = merges.Ranks.read(merges.multilingual_ranks())
+    words = [word for seed in range(40) for word in made_up(seed).split()]
+    whole = merges.encode_words(words, ranks)
+    monkeypatch.setattr(merges, "REPLAYED_BYTES", 7)
+    parts = merges.encode_words(words, ranks)
+    assert len(whole) == 1 and len(parts) > 100
+    assert all((np.concatenate(own) == whole[0][k]).all() for k, own in enumerate(zip(*parts, strict=True)))
 
 
 def test_empty_table(texts):
@@ -68,4 +79,5 @@ def test_empty_table(texts):
 
 @pytest.mark.parametrize("words", [[], [b""], [b"", b"a", b""]])
 def test_words_without_pairs(words):
-    assert [len(ids) for ids in merges.replay_merges(words, merges.Ranks.read(merges.multilingual_ranks()))] == [len(word) for word in words]
+    ids, sizes = merges.replay_merges(words, merges.Ranks.read(merges.multilingual_ranks()))
+    assert len(ids) == sum(sizes) and sizes.tolist() == [len(word) for word in words]

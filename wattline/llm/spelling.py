@@ -118,7 +118,8 @@ def neighbours(words: DataFrame) -> DataFrame:
     Words that share a pair differ in one letter only, so there are at most as many as letters.
     """
     pairs = words.select("id", "word").mapInPandas(_node_pairs, "prefix long, suffix long, part int, id long")
-    groups = pairs.groupBy("prefix", "suffix").agg(F.collect_list(F.struct("id", "part")).alias("all")).where(F.size("all") > 1)
+    # Dealt out first, so that no task sorts pairs before they meet.
+    groups = pairs.repartition("prefix", "suffix").groupBy("prefix", "suffix").agg(F.collect_list(F.struct("id", "part")).alias("all")).where(F.size("all") > 1)
 
     def ids(test):
         return F.transform(F.filter("all", test), lambda each: each["id"])
