@@ -4,27 +4,28 @@ Each micro-batch takes newly landed files (rows of path, modified_at,
 content). Files without a gateway serial in their name or without a time
 column are quarantined, as are lines whose New York time a clock change
 skips or repeats. The remaining lines are folded onto the current serving
-rows of their keys (see ``plans.logger.fold_upserts``): new keys are
-inserted and stored all-zero-voltage rows repaired. Results are appended to
-an upsert log partitioned by Lagos date and batch; the current row of a key
-is its latest logged version, else the stored row. The stream's checkpoint
-makes each landed file processed once, also after a restart.
+rows of their keys (see ``plans.logger.fold_upserts``), whichever job stored them: new keys are
+inserted and stored all-zero-voltage rows repaired, with the measures, calendar parts and company of their gateway. Only the dates that
+a batch touches are read and rewritten. The stream's checkpoint
+makes each landed file processed once, also after a restart; a replayed batch finds its lines applied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..columns import CSV_HEADER_MAP, CURRENTS, SERVING_KEY, VOLTAGES
-from ..functions.timeops import calendar_parts
-from ..plans.logger import fold_upserts, incoming_lines, named_rows
+from ..columns import CURRENTS, SERVING_KEY, VOLTAGES
+from ..plans.logger import UPSERT_COLUMNS, apply_upserts, fold_upserts, incoming_lines, named_rows
+from ..plans.stored import first_per_key
 from ..session import fresh_dir
 from ..sources import logger_csv as L
+from ..sources.serving_table import current_rows, dates_of, on_dates
 from ..sources.tables import read_table, stream_table
-from .runner import join, run_available_now, table_exists, write_batch
+from .runner import join, run_available_now, write_batch
 
-MEASURES = tuple(CSV_HEADER_MAP.values())
+#: How rows of this load are marked in the serving table.
+NAME = "file"
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
@@ -41,46 +42,47 @@ def unplaceable_lines(rows: DataFrame) -> DataFrame:
         "path", "line_no", "time_text", F.col("status").alias("reason"))
 
 
-def latest_logged(log: DataFrame) -> DataFrame:
-    """The latest logged version of each key (highest batch id)."""
-    w = Window.partitionBy(*SERVING_KEY).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-
-
-def current_rows(stored_rows: DataFrame, log: DataFrame | None) -> DataFrame:
-    """Stored rows overlaid with logged upserts; a logged version wins its key."""
-    stored = stored_rows.select("id", *SERVING_KEY, *MEASURES)
-    if log is None:
-        return stored
-    logged = latest_logged(log).select(F.lit(-1).cast("bigint").alias("id"), *SERVING_KEY, *MEASURES)
-    return stored.join(logged.select(*SERVING_KEY), list(SERVING_KEY), "left_anti").unionByName(logged)
-
-
-def ingest_batch(spark: SparkSession, files: DataFrame, batch_id: int, out: str, stored_rows: DataFrame) -> None:
+def ingest_batch(files: DataFrame, batch_id: int, out: str, stored_rows: DataFrame, table: str) -> None:
+    """Apply one micro-batch of files to ``table``; write what it rejects and the keys it touches to ``out``."""
     files = files.persist()
     rows = named_rows(files).persist()
+    folded = None
     try:
         write_batch(rejected_files(files), join(out, "rejected_files"), batch_id)
         write_batch(unplaceable_lines(rows), join(out, "rejected_lines"), batch_id)
-        log = table_exists(lambda: spark.read.parquet(join(out, "upserts")))
-        folded = fold_upserts(incoming_lines(files, rows), current_rows(stored_rows, log))
-        folded = folded.withColumns(calendar_parts(F.col("timestamp")))
-        write_batch(folded, join(out, "upserts"), batch_id, ("date",))
+        lines = incoming_lines(files, rows)
+        near = current_rows(stored_rows, table).where(on_dates(dates_of(lines.select(F.to_date("timestamp").alias("date")))))
+        folded = fold_upserts(lines, near.select("id", *SERVING_KEY, *UPSERT_COLUMNS)).persist()
+        write_batch(folded.select(*SERVING_KEY), join(out, "touched"), batch_id)
+        # The table comes last: a batch that stops before it is replayed as a whole.
+        apply_upserts(folded, near, stored_rows, table, loaded_by=NAME, load_batch=batch_id)
     finally:
-        rows.unpersist()
-        files.unpersist()
+        for each in (folded, rows, files):
+            if each is not None:
+                each.unpersist()
 
 
-def stream_csv_ingest(spark: SparkSession, folder: str, out: str) -> None:
+def stream_csv_ingest(spark: SparkSession, folder: str, out: str, table: str | None = None) -> None:
+    """Apply every landed file in ``folder`` to the serving table with changes at ``table``.
+
+    ``out`` keeps the stream's progress and quarantine, and the table's changes unless ``table`` is given.
+    """
     files = stream_table(spark, folder, "logger_files")
     stored_rows = read_table(spark, folder, "serving_readings")
-    run_available_now(files, lambda df, bid: ingest_batch(spark, df, bid, out, stored_rows),
+    run_available_now(files, lambda df, bid: ingest_batch(df, bid, out, stored_rows, table or join(out, "serving")),
                       join(out, "_checkpoint"))
 
 
+def rows_of_keys(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The serving row of each key: where several share it, the one with the lowest id."""
+    near = rows.where(on_dates(dates_of(keys.select(F.to_date("timestamp").alias("date")))))
+    return first_per_key(near.join(keys.distinct(), list(SERVING_KEY), "left_semi"))
+
+
 def stream_csv_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Final voltages and currents of every key the landed files touched."""
     out = fresh_dir(spark, "csv-ingest")
     stream_csv_ingest(spark, folder, out)
-    log = spark.read.parquet(join(out, "upserts"))
-    return latest_logged(log).select(*SERVING_KEY, *VOLTAGES, *CURRENTS)
+    rows = current_rows(read_table(spark, folder, "serving_readings"), join(out, "serving"))
+    touched = spark.read.parquet(join(out, "touched"))
+    return rows_of_keys(touched.select(*SERVING_KEY), rows.select("id", "date", *SERVING_KEY, *VOLTAGES, *CURRENTS)).drop("id", "date")
