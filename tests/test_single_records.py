@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wattline.functions.timeops import epoch_ms_to_wall, epoch_number_to_micros
 from wattline.operators.payload import json_value
 from wattline.operators.records import flattened
-from wattline.sources.sinks import lake_append, read_lake
+from wattline.sources.sinks import lake_append
 
 
 def test_only_one_json_value_is_accepted(spark):
@@ -35,5 +35,5 @@ def test_times_out_of_range_are_null(spark):
 def test_second_batch_of_a_date_is_appended(spark, tmp_path):
     path = str(tmp_path / "lake")
     for batch, value in (("one", 1.0), ("two", 2.0), ("two", 2.0)):
-        lake_append(spark.createDataFrame([("20260101", value)], "date_extracted string, frequency double"), path, batch)
-    assert sorted(row.frequency for row in read_lake(spark, path).collect()) == [1.0, 2.0]
+        lake_append(spark.createDataFrame([("20260101", value)], "date_extracted string, frequency double"), path, "two_batches", batch)
+    assert sorted(row.frequency for row in spark.table("two_batches").collect()) == [1.0, 2.0]

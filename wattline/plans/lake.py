@@ -18,7 +18,8 @@ from ..operators import alarms, enrich, metrics
 from ..operators.nesting import nest_columns
 from ..session import fresh_dir, work_root
 from ..sources import sinks
-from ..sources.serving_table import change_rows
+from ..sources.resume_state import current_resume_point, save_resume_point
+from ..sources.serving_table import change_rows, current_rows
 from ..sources.tables import read_table
 from . import stored
 from .serving import capacity_table
@@ -191,12 +192,9 @@ def backfill_by_hash_job(spark: SparkSession, folder: str) -> DataFrame:
 REPLAY_UNTIL = dt.datetime(2026, 3, 23, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def resume_instant(spark: SparkSession, stored_rows: DataFrame) -> dt.datetime | None:
-    """The resume point (Lagos wall clock) as a UTC instant; one scalar."""
-    row = stored.resume_point(stored_rows).first()
-    if row is None or row[0] is None:
-        return None
-    return row[0].replace(tzinfo=ZoneInfo(LOCAL_ZONE)).astimezone(dt.timezone.utc)
+def utc_instant(wall: dt.datetime) -> dt.datetime:
+    """A Lagos wall clock time as a UTC instant."""
+    return wall.replace(tzinfo=ZoneInfo(LOCAL_ZONE)).astimezone(dt.timezone.utc)
 
 
 def replay_rows(raw: DataFrame, since: dt.datetime, until: dt.datetime) -> DataFrame:
@@ -215,22 +213,36 @@ def replay_gap(replayed: DataFrame, stored_rows: DataFrame, capacity: DataFrame)
     return metrics.transformer_loading(inc).where(metrics.reject_reason().isNull())
 
 
+def replay_since_saved(raw: DataFrame, stored_rows: DataFrame, capacity: DataFrame, state: str, table: str) -> DataFrame:
+    """Fill the serving table at ``table`` from the lake, from the point saved at ``state`` on; returns what was inserted.
+
+    Readings replayed are also copied as CSV. Without a saved point there is nothing to replay.
+    """
+    spark = raw.sparkSession
+    since = current_resume_point(spark, state)
+    replayed = raw.limit(0) if since is None else replay_rows(raw, utc_instant(since), REPLAY_UNTIL)
+    sinks.csv_export(sinks.lake_typed(replayed), fresh_dir(spark, "replay-copy"), dt.datetime.now(dt.timezone.utc))
+    inserted = replay_gap(replayed, current_rows(stored_rows, table), capacity).checkpoint()
+    change_rows(stored_rows, table, added=inserted)
+    return inserted
+
+
 def replay_gap_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lake readings since the resume point, copied as CSV and inserted where the serving table lacks them."""
     work_root(spark)
-    stored_rows = stored.serving(spark, folder)
-    since = resume_instant(spark, stored_rows)
-    raw = lake(spark, folder)
-    if since is None:
-        replayed = raw.limit(0)
-    else:
-        replayed = replay_rows(raw, since, REPLAY_UNTIL)
-    sinks.csv_export(sinks.lake_typed(replayed), fresh_dir(spark, "replay-copy"), dt.datetime.now(dt.timezone.utc))
-    out = replay_gap(replayed, stored_rows, capacity_table(spark, folder)).checkpoint()
-    change_rows(stored_rows, fresh_dir(spark, "serving"), added=out)
+    stored_rows, state = stored.serving(spark, folder), fresh_dir(spark, "resume")
+    save_resume_point(stored.resume_point(stored_rows), state)
+    out = replay_since_saved(lake(spark, folder), stored_rows, capacity_table(spark, folder), state, fresh_dir(spark, "serving"))
     return out.select("gateway_serial", "timestamp", "date", "load", "transformer_load_percentage")
 
 
+def lake_compact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The lake in few large files, with each reading that was ingested repeatedly stored once."""
+    path = fresh_dir(spark, "lake-compact")
+    sinks.compact_lake(sinks.lake_typed(lake(spark, folder)), path)
+    return sinks.lake_typed(spark.read.parquet(path))
+
+
 def lake_points(raw: DataFrame) -> DataFrame:
     """Alarm points from lake rows: phase voltages, calculated voltage
     unbalance and the device's current unbalance factor, at the UTC instant."""
@@ -274,11 +286,11 @@ def parsed_publish_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lake_append_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Lake rows appended batch by batch (one per extraction date) to a new lake, read back."""
+    """Lake rows appended to a new lake, each extraction date as a batch of its own, and read back by the table's name."""
     path = fresh_dir(spark, "lake")
-    sinks.lake_append(sinks.lake_typed(lake(spark, folder)), path)
-    sinks.register_table(spark, "lake_readings_" + path.rsplit("-", 1)[-1], path)
-    return sinks.lake_typed(sinks.read_lake(spark, path))
+    name = "lake_readings_" + path.rsplit("-", 1)[-1]
+    sinks.lake_append(sinks.lake_typed(lake(spark, folder)), path, name)
+    return sinks.lake_typed(spark.table(name))
 
 
 def csv_export_job(spark: SparkSession, folder: str) -> DataFrame:

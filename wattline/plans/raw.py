@@ -17,7 +17,8 @@ from ..columns import IDENTITY, MEASURES, PHASES, VOLTAGES
 from ..functions.timeops import utc_date
 from ..operators import enrich, nesting
 from ..operators.formats import (FormatSpec, TableSpec, apply_defaults, classify, epoch_to_timestamp,
-                                 map_to_schema, source_keys, with_leaf_values)
+                                 map_to_schema, mapped_doubles, source_keys, with_leaf_values)
+from ..operators.once import evaluate_once
 from ..operators.payload import member, object_members
 from ..operators.records import decoded, flat_map, flattened
 from ..sources.tables import read_table
@@ -140,10 +141,13 @@ def checked(msgs: DataFrame) -> DataFrame:
 def typed_readings(df: DataFrame) -> DataFrame:
     """Accepted records mapped onto the reading columns, with the UTC date and a panel's defaults.
 
-    Each mapped leaf is parsed once into its own column before typing.
+    Each mapped leaf is parsed once.
     """
-    df, value_of, present = with_leaf_values(df, F.col("flat"), source_keys(CATALOGUE))
-    cols = map_to_schema(CATALOGUE, F.col("format"), value_of, READING_COLUMNS)
+    df = evaluate_once(df, {"doubles": mapped_doubles(CATALOGUE, F.col("format"), F.col("flat"), MEASURES)})
+    others = [column for column in PANEL_TABLE.columns if column[0] not in MEASURES]
+    df, value_of, present = with_leaf_values(df, F.col("flat"), source_keys(CATALOGUE, others))
+    cols = map_to_schema(CATALOGUE, F.col("format"), value_of, [column for column in READING_COLUMNS if column in others])
+    cols |= {c: F.get("doubles", k) for k, c in enumerate(MEASURES)}
     cols |= {k: F.when(F.col("format") == PANEL.name, v) for k, v in apply_defaults(PANEL, value_of, present).items()}
     out = df.select("seq", "format", *(v.alias(k) for k, v in cols.items()))
     return out.withColumn("date", utc_date(F.col("timestamp")))

@@ -11,6 +11,7 @@ from ..functions.hashing import content_hash
 from ..functions.timeops import week_of_month
 from ..operators import enrich, metrics
 from ..session import fresh_dir, work_root
+from ..sources.resume_state import save_resume_point, saved_points
 from ..sources.serving_table import change_rows
 from ..sources.tables import read_table
 
@@ -113,7 +114,10 @@ def dedupe_keep_first_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_point_job(spark: SparkSession, folder: str) -> DataFrame:
-    return resume_point(serving(spark, folder))
+    """The time from which a replay must restart, saved for it."""
+    path = fresh_dir(spark, "resume")
+    save_resume_point(resume_point(serving(spark, folder)), path)
+    return saved_points(spark, path).select("resume_point")
 
 
 def week_of_month_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,21 +1,21 @@
 """Writers of the lake table and its CSV audit copies.
 
 The lake is append-only Snappy Parquet partitioned by extraction date.
-Each load batch is one extraction date; it is written with dynamic
+Each load batch has a folder below its extraction date; it is written with dynamic
 partition overwrite, so re-running a batch rewrites the same files and
 changes nothing, while other dates are never touched. Columns carry their
-descriptions as schema comments, and new columns are merged into the table
-schema on read.
+descriptions as comments. The catalogue knows all columns of all batches, so readers never
+merge the schemas of files.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ..columns import IDENTITY, LAKE_COLUMNS, LAKE_TYPES, MEASURES
 
@@ -62,33 +62,61 @@ def with_comments(df: DataFrame, comments: dict[str, str] = LAKE_COMMENTS) -> Da
     return df
 
 
-def lake_append(df: DataFrame, path: str, batch: str | None = None) -> None:
-    """Append one batch of typed rows to the lake at ``path``.
+def lake_append(df: DataFrame, path: str, name: str, batch: str | None = None) -> None:
+    """Append typed rows to the lake at ``path``, which the catalogue lists as ``name``.
 
-    Rows go below their extraction date, in a folder of the batch. Writing the
-    same ``batch`` again replaces its own rows only; without a name every call
-    is a new batch.
+    Rows go below their extraction date, in a folder of the batch; without a ``batch`` name each extraction date is
+    a batch with the date as its name. Writing the same batch again replaces its own rows only. Columns
+    that the table lacks are added to it; earlier rows read null there.
     """
-    (with_comments(df).withColumn(BATCH_PARTITION, F.lit(batch or uuid.uuid4().hex)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("compression", "snappy")
+    spark = df.sparkSession
+    label = F.col(LAKE_PARTITION) if batch is None else F.lit(batch)
+    rows = with_comments(df).withColumn(BATCH_PARTITION, label)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "snappy")
      .partitionBy(LAKE_PARTITION, BATCH_PARTITION).parquet(path))
+    register_columns(spark, name, path, with_comments(df).schema)
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """The lake table with all columns ever written; older rows read null in new ones."""
-    df = spark.read.option("mergeSchema", "true").parquet(path).drop(BATCH_PARTITION)
-    return df.withColumn(LAKE_PARTITION, F.col(LAKE_PARTITION).cast("string"))
+def _column_list(fields: Iterable[StructField]) -> str:
+    """``name type COMMENT text`` of each field."""
+    told = []
+    for field in fields:
+        comment = field.metadata.get("comment", "").replace("'", "\\'")
+        told.append(f"`{field.name}` {field.dataType.simpleString()} COMMENT '{comment}'")
+    return ", ".join(told)
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Register the lake folder as an external table and pick up its partitions."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source="parquet")
-    try:
-        spark.catalog.recoverPartitions(name)
-    except AnalysisException:
-        pass
+def register_columns(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """List the lake at ``path`` as ``name``, with all its batches and with the columns of ``schema`` added.
+
+    The batch folders are partitions of a table ``<name>_batches``; ``name`` is a view of it without that column.
+    """
+    batches, data = f"{name}_batches", [field for field in schema if field.name != LAKE_PARTITION]
+    if spark.catalog.tableExists(batches):
+        known = set(spark.table(batches).columns)
+        new = [field for field in data if field.name not in known]
+        if new:
+            spark.sql(f"ALTER TABLE {batches} ADD COLUMNS ({_column_list(new)})")
+    else:
+        spark.sql(f"CREATE TABLE {batches} ({_column_list(data)}, {LAKE_PARTITION} string, {BATCH_PARTITION} string) USING parquet "
+                  f"PARTITIONED BY ({LAKE_PARTITION}, {BATCH_PARTITION}) LOCATION '{path}'")
+    spark.catalog.recoverPartitions(batches)
+    fields = [field for field in spark.table(batches).schema if field.name != BATCH_PARTITION]
+    told = [f"`{field.name}` COMMENT '{LAKE_COMMENTS.get(field.name, '')}'" for field in fields]
+    spark.sql(f"CREATE OR REPLACE VIEW {name} ({', '.join(told)}) AS SELECT {', '.join(f'`{field.name}`' for field in fields)} FROM {batches}")
+
+
+def compact_lake(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` of a lake to a new lake at ``path``, in few large files and without repeated ingests.
+
+    Rows are copies if they agree in all but the two extraction columns, where null equals null and NaN
+    equals NaN; the one extracted last stays. The old lake stays as it is, for readers to use until the new one is complete.
+    """
+    extraction = ("timestamp_extracted", LAKE_PARTITION)
+    same = [c for c in rows.columns if c not in extraction]
+    kept = rows.groupBy(*same).agg(F.max(F.struct(*extraction)).alias("last")).select("last.*", *same).select(rows.columns)
+    (with_comments(kept).hint("rebalance", LAKE_PARTITION).write.mode("errorifexists")
+     .option("compression", "snappy").partitionBy(LAKE_PARTITION).parquet(path))
 
 
 def lake_typed(df: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each micro-batch takes newly landed files (rows of path, modified_at,
 content). Files without a gateway serial in their name or without a time
-column are quarantined, as are lines whose New York time a clock change
+column are quarantined, as are lines whose time can't be read or whose New York time a clock change
 skips or repeats. The remaining lines are folded onto the current serving
 rows of their keys (see ``plans.logger.fold_upserts``), whichever job stored them: new keys are
 inserted and stored all-zero-voltage rows repaired, with the measures, calendar parts and company of their gateway. Only the dates that
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from ..columns import CURRENTS, SERVING_KEY, VOLTAGES
 from ..plans.logger import UPSERT_COLUMNS, apply_upserts, fold_upserts, incoming_lines, named_rows
+from ..plans.rejected import rejected_files, rejected_lines
 from ..plans.stored import first_per_key
 from ..session import fresh_dir
-from ..sources import logger_csv as L
+from ..sources.quarantine import store_rejected
 from ..sources.serving_table import current_rows, dates_of, on_dates
 from ..sources.tables import read_table, stream_table
 from .runner import join, run_available_now, write_batch
@@ -28,28 +29,13 @@ from .runner import join, run_available_now, write_batch
 NAME = "file"
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """(path, reason) of files the load cannot take."""
-    with_pos = L.with_positions(L.file_lines(files))
-    reason = (F.when(L.serial_from_filename(F.col("path")).isNull(), F.lit("no_serial"))
-              .when(F.col("time_pos").isNull(), F.lit("no_time_column")))
-    return with_pos.select("path", reason.alias("reason")).where(F.col("reason").isNotNull())
-
-
-def unplaceable_lines(rows: DataFrame) -> DataFrame:
-    """(path, line_no, time_text, reason) of parsed lines skipped or repeated by a clock change."""
-    return rows.where(F.col("status").isin("skipped", "repeated")).select(
-        "path", "line_no", "time_text", F.col("status").alias("reason"))
-
-
 def ingest_batch(files: DataFrame, batch_id: int, out: str, stored_rows: DataFrame, table: str) -> None:
     """Apply one micro-batch of files to ``table``; write what it rejects and the keys it touches to ``out``."""
     files = files.persist()
     rows = named_rows(files).persist()
     folded = None
     try:
-        write_batch(rejected_files(files), join(out, "rejected_files"), batch_id)
-        write_batch(unplaceable_lines(rows), join(out, "rejected_lines"), batch_id)
+        store_rejected(rejected_files(files).unionByName(rejected_lines(rows)), join(out, "quarantine"), batch_id)
         lines = incoming_lines(files, rows)
         near = current_rows(stored_rows, table).where(on_dates(dates_of(lines.select(F.to_date("timestamp").alias("date")))))
         folded = fold_upserts(lines, near.select("id", *SERVING_KEY, *UPSERT_COLUMNS)).persist()

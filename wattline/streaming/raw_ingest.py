@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from ..plans import raw
 from ..plans.lake import ingest_stamp, parsed_publish
+from ..plans.rejected import rejected_messages
 from ..session import fresh_dir
+from ..sources.quarantine import store_rejected
 from ..sources.tables import stream_table
 from .runner import batch_time, join, run_available_now, write_batch
 
@@ -36,7 +38,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str, run_time: dt.datetim
         write_batch(stamped, join(out, "lake"), batch_id, ("date_extracted",))
         published = parsed_publish(typed.drop("seq", "format", "date"))
         write_batch(published, join(out, "parsed"), batch_id)
-        write_batch(raw.quarantine(checked), join(out, "quarantine"), batch_id)
+        store_rejected(rejected_messages(checked), join(out, "quarantine"), batch_id)
     finally:
         checked.unpersist()
 

@@ -17,7 +17,9 @@ from ..columns import IDENTITY, MEASURES, SERVING_KEY
 from ..operators import metrics
 from ..operators.payload import json_value, object_members
 from ..plans import serving
+from ..plans.rejected import rejected_readings, unmeasurable
 from ..session import fresh_dir
+from ..sources.quarantine import store_rejected
 from ..sources.serving_table import change_rows, current_rows, dates_of, on_dates
 from ..sources.tables import read_table, stream_table
 from .runner import join, run_available_now, write_batch
@@ -38,22 +40,13 @@ def new_readings(latest: DataFrame, stored_rows: DataFrame, table: str) -> DataF
 def load_batch(batch: DataFrame, batch_id: int, out: str, stored_rows: DataFrame, table: str, capacity: DataFrame) -> None:
     """Insert one micro-batch's new keys into ``table``; write its quarantine, report and accepted keys to ``out``."""
     readings = metrics.phase_normalize(serving.parsed_rows(batch, MEASURES, texts=IDENTITY))
-    measured = serving.measured(readings, capacity)
-    no_time = F.when(F.col("timestamp").isNull(), F.lit("no_time"))
-    measured = measured.withColumn("reject_reason", F.coalesce("reject_reason", no_time)).persist()
-    invalid = latest = None
+    measured = unmeasurable(serving.measured(readings, capacity)).persist()
+    latest = None
     try:
-        rejected = measured.where(F.col("reject_reason").isNotNull()).select(
-            "seq", "label", "gateway_serial", "timestamp", F.col("reject_reason").alias("reason"))
-        invalid = (batch.where(object_members(json_value(F.col("data"))).isNull())
-                   .select("seq", F.lit(None).cast("string").alias("label"),
-                           F.lit(None).cast("string").alias("gateway_serial"),
-                           F.lit(None).cast("timestamp_ntz").alias("timestamp"),
-                           F.lit("bad_json").alias("reason"))).persist()
-        write_batch(rejected.unionByName(invalid), join(out, "quarantine"), batch_id)
+        store_rejected(rejected_readings(batch, measured), join(out, "quarantine"), batch_id)
 
         outcomes = (measured.select(F.col("reject_reason"), F.lit(False).alias("failed"))
-                    .unionByName(invalid.select(F.lit(None).cast("string").alias("reject_reason"),
+                    .unionByName(batch.where(object_members(json_value(F.col("data"))).isNull()).select(F.lit(None).cast("string").alias("reject_reason"),
                                                 F.lit(True).alias("failed"))))
         report = outcomes.agg(
             F.count_if(~F.col("failed") & F.col("reject_reason").isNull()).alias("processed_readings"),
@@ -67,7 +60,7 @@ def load_batch(batch: DataFrame, batch_id: int, out: str, stored_rows: DataFrame
         # The table comes last: a batch that stops before it is replayed as a whole.
         change_rows(stored_rows, table, added=new_readings(latest, stored_rows, table), loaded_by=NAME, load_batch=batch_id)
     finally:
-        for rows in (measured, invalid, latest):
+        for rows in (measured, latest):
             if rows is not None:
                 rows.unpersist()
 
