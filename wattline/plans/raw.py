@@ -101,7 +101,7 @@ def flattened_records(msgs: DataFrame, flatten: bool = True, clean: bool = True)
     """
     if flatten:
         df = flattened(msgs, clean=clean)
-        df = df.withColumn("flat", flat_map(F.col("leaves")))
+        df = evaluate_once(df, {"flat": flat_map(F.col("leaves"))})
     else:
         df = decoded(msgs)
     return df.withColumn("is_object", object_members(F.col("value")).isNotNull())

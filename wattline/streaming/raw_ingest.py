@@ -31,15 +31,15 @@ LAKE_OUTPUT = ("seq", "format", "gateway_serial", "timestamp", "line_to_neutral_
 def ingest_batch(batch: DataFrame, batch_id: int, out: str, run_time: dt.datetime | None = None) -> None:
     """Write one micro-batch's lake rows, published readings and quarantine."""
     checked = raw.checked(batch).persist()
+    typed = raw.typed_readings(checked.where(F.col("reason").isNull())).persist()
     try:
-        accepted = checked.where(F.col("reason").isNull())
-        typed = raw.typed_readings(accepted)
         stamped = ingest_stamp(typed, run_time or batch_time(batch.sparkSession, join(out, "runs"), batch_id))
         write_batch(stamped, join(out, "lake"), batch_id, ("date_extracted",))
         published = parsed_publish(typed.drop("seq", "format", "date"))
         write_batch(published, join(out, "parsed"), batch_id)
         store_rejected(rejected_messages(checked), join(out, "quarantine"), batch_id)
     finally:
+        typed.unpersist()
         checked.unpersist()
 
 
