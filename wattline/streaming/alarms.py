@@ -1,7 +1,7 @@
 """Continuous voltage alarms on five-minute windows of serving readings.
 
 Serving rows stream in; each gives four voltage points at its wall-clock
-time. Points are averaged per gateway, metric and epoch-aligned tumbling
+time. Points are summarised per gateway, metric and epoch-aligned tumbling
 window in a stateful aggregation bounded by a watermark, so each window is
 emitted once, in append mode, when the watermark passes its end; rules (a
 small table) are applied to each emitted window. Windows still open when a
@@ -41,22 +41,23 @@ def serving_points(rows: DataFrame) -> DataFrame:
             .withColumn("event_time", wall_to_instant(F.col("timestamp"), "UTC")))
 
 
-def window_averages(points: DataFrame, period_s: int) -> DataFrame:
+def window_summaries(points: DataFrame, period_s: int) -> DataFrame:
     return (points.groupBy(F.window("event_time", f"{period_s} seconds").alias("w"), "gateway_serial", "metric_name")
-            .agg(F.avg("value").alias("average")))
+            .agg(*alarms.summaries()))
 
 
-def fire(averages: DataFrame, rules: DataFrame, period_s: int) -> DataFrame:
-    """Rules of this period whose average is strictly above threshold, per window."""
+def fire(windows: DataFrame, rules: DataFrame, period_s: int) -> DataFrame:
+    """Rules of this period whose statistic stands to the threshold as they say, per window."""
     r = rules.where(F.col("period_s") == period_s).select(
-        "rule_name", F.col("metric_name").alias("_m"), F.col("gateway_serial").alias("_g"), "threshold")
-    joined = averages.join(r, (F.col("metric_name") == F.col("_m"))
-                           & (F.col("_g").isNull() | (F.col("_g") == F.col("gateway_serial"))))
-    return joined.where(F.col("average") > F.col("threshold")).select(
+        "rule_name", F.col("metric_name").alias("_m"), F.col("gateway_serial").alias("_g"), "statistic", "comparison", "threshold")
+    joined = windows.join(r, (F.col("metric_name") == F.col("_m"))
+                          & (F.col("_g").isNull() | (F.col("_g") == F.col("gateway_serial"))))
+    value = alarms.statistic(F.col("statistic"))
+    return joined.where(alarms.breached(F.col("comparison"), value, F.col("threshold"))).select(
         "rule_name", "gateway_serial",
         instant_to_wall(F.col("w.start"), "UTC").alias("window_start"),
         instant_to_wall(F.col("w.end"), "UTC").alias("window_end"),
-        "average")
+        value.alias("average"))
 
 
 def stream_alarms(spark: SparkSession, folder: str, out: str) -> list[str]:
@@ -70,7 +71,7 @@ def stream_alarms(spark: SparkSession, folder: str, out: str) -> list[str]:
     rows = stream_table(spark, folder, "serving_readings")
     for period_s in periods:
         points = serving_points(rows).withWatermark("event_time", WATERMARK_DELAY)
-        averages = window_averages(points, period_s)
+        windows = window_summaries(points, period_s)
         target = join(out, f"fired_{period_s}")
 
         def emit(batch: DataFrame, batch_id: int, period_s=period_s, target=target) -> None:
@@ -78,7 +79,7 @@ def stream_alarms(spark: SparkSession, folder: str, out: str) -> list[str]:
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(target))
 
-        query = run_available_now(averages, emit, join(out, f"_checkpoint_{period_s}"))
+        query = run_available_now(windows, emit, join(out, f"_checkpoint_{period_s}"))
         watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
         watermark = latest_watermark(spark, join(out, f"watermark_{period_s}"), watermark)
         still_open = fresh_dir(spark, f"open-windows-{period_s}")
@@ -107,10 +108,10 @@ def write_open_windows(spark: SparkSession, folder: str, rules: DataFrame, perio
     if watermark:
         mark = dt.datetime.fromisoformat(watermark.replace("Z", "+00:00")).replace(tzinfo=None)
         rows = rows.where(F.col("timestamp") > F.lit(mark - dt.timedelta(seconds=period_s)))
-    averages = window_averages(serving_points(rows), period_s)
+    windows = window_summaries(serving_points(rows), period_s)
     if watermark:
-        averages = averages.where(F.col("w.end") > F.to_timestamp(F.lit(watermark)))
-    fire(averages, rules, period_s).write.mode("errorifexists").parquet(target)
+        windows = windows.where(F.col("w.end") > F.to_timestamp(F.lit(watermark)))
+    fire(windows, rules, period_s).write.mode("errorifexists").parquet(target)
 
 
 def stream_alarms_job(spark: SparkSession, folder: str) -> DataFrame:
