@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from wattline.llm import fingerprints, likelihood, lines, mixing, packing, quality, repeats, rules, similar, toxicity
 from wattline.llm.words import window_hashes, word_hashes
@@ -61,12 +62,13 @@ def test_repeated_passages_are_cut(texts):
 
 
 def test_packed_pieces_rebuild_every_document(texts):
-    rows = [*ODD, *(" ".join(prose(k, 300 * k)) for k in range(12))]
-    encoding = packing._encoding(packing.byte_pair_file())
+    end = "<|endoftext|>"
+    rows = [*ODD, *(" ".join(prose(k, 300 * k)) for k in range(12)), end, f"a{end}b", f"{end}{end} x {end}", f" {end} \n{end[:-1]}"]
+    tokenizer = Tokenizer.from_file(packing.byte_pair_file().replace(".tiktoken", ".json"))
     pieces = sorted(packing.pack(texts(rows), packing.byte_pair_file(), group_documents=8).collect(), key=lambda p: (p.doc_id, p.start))
     for k, text in enumerate(rows):
         own = b"".join(bytes(p.ids) for p in pieces if p.doc_id == k)
-        assert np.frombuffer(own, dtype="<u4").tolist() == [*encoding.encode_ordinary(text or ""), packing.END_ID]
+        assert np.frombuffer(own, dtype="<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
     filled = {}
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert filled.get(p.sequence_id, 0) == p.offset

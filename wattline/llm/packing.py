@@ -9,6 +9,7 @@ grows with the corpus and all groups have the same mix of lengths.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -66,10 +67,15 @@ def first_fit_decreasing(sizes: list[int], room: int) -> list[tuple[int, int]]:
 
 @lru_cache(maxsize=2)
 def _encoding(path: str) -> Encoding:
-    """The byte-pair encoding of a file with a base64 token and its rank on each line."""
+    """The byte-pair encoding of a file with a base64 token and its rank on each line.
+
+    A file of the same name that ends in ``.json`` describes the tokens added to it, such as ``<|endoftext|>``.
+    """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as described:
+        added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+    return Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def pack(documents: DataFrame, ranks_path: str, length: int = SEQUENCE_LENGTH,
@@ -77,7 +83,7 @@ def pack(documents: DataFrame, ranks_path: str, length: int = SEQUENCE_LENGTH,
     """Pack the tokens of all documents into sequences of at most ``length`` tokens.
 
     Takes ``doc_id, text`` and ignores other columns. ``ranks_path`` is a file of byte-pair ranks,
-    readable on every executor. Returns one row per piece: ``doc_id``, ``start``
+    readable on every executor, as is the description of its added tokens beside it; where a text holds one of those, it is that token. Returns one row per piece: ``doc_id``, ``start``
     (tokens of the document before it), ``ids`` (little-endian unsigned 32-bit),
     ``doc_tokens`` (of its document, with the end id), ``sequence_id`` and
     ``offset`` (tokens before it there, without gaps). Each token is in exactly
@@ -102,7 +108,7 @@ def pack(documents: DataFrame, ranks_path: str, length: int = SEQUENCE_LENGTH,
                     if rests:
                         yield pack_group(group, rests, filled)
                     group, rests, filled = own, [], 0
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_ID], dtype="<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], dtype="<u4")
                 cut = len(ids) // length * length
                 for start in range(0, cut, length):
                     whole.append((doc, start, ids[start:start + length].tobytes(), len(ids), (group << 32) + filled, 0))

@@ -25,8 +25,8 @@ PRIOR_WORDS = 1000.0
 TOLL = 0.2
 #: A passage is reported when harmless text of that length reaches its score more rarely than this.
 SIGNIFICANCE = 0.01
-#: Labelled documents that the calibration is fitted on at most; word counts cover all.
-CALIBRATION_DOCUMENTS = 50_000
+#: About as many different labelled texts as the calibration is fitted on; word counts cover all.
+CALIBRATION_TEXTS = 50_000
 
 
 def word_buckets(text: bytes | None) -> np.ndarray:
@@ -72,20 +72,26 @@ def excess(best: np.ndarray, n_words: np.ndarray, law: tuple[float, float]) -> n
     return rate * best - np.log(np.maximum(n_words, 1)) - height
 
 
-def extreme_value_law(best: np.ndarray, n_words: np.ndarray) -> tuple[float, float]:
-    """Rate and height of a Gumbel law for the best segments of harmless texts, by moments."""
-    rate = np.pi / np.sqrt(6) / max(float(np.std(best)) if len(best) else 1.0, 0.25)
-    return rate, float(np.mean(rate * best - np.log(np.maximum(n_words, 1)))) - np.euler_gamma if len(best) else 0.0
+def extreme_value_law(best: np.ndarray, n_words: np.ndarray, times: np.ndarray) -> tuple[float, float]:
+    """Rate and height of a Gumbel law for the best segments of harmless texts, by moments.
+
+    ``times`` tells how often each text occurs.
+    """
+    if not len(best):
+        return np.pi / np.sqrt(6), 0.0
+    spread = np.sqrt(np.average((best - np.average(best, weights=times)) ** 2, weights=times))
+    rate = np.pi / np.sqrt(6) / max(float(spread), 0.25)
+    return rate, float(np.average(rate * best - np.log(np.maximum(n_words, 1)), weights=times)) - np.euler_gamma
 
 
-def calibrate(values: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+def calibrate(values: np.ndarray, toxic: np.ndarray, times: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a logistic curve from excess to probability, by Newton steps."""
     slope, offset = 0.1, -2.0
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(slope * values + offset, -30, 30)))
-        spread = p * (1 - p)
+        spread, error = times * p * (1 - p), times * (toxic - p)
         grid = np.array([[spread @ (values * values) + 1e-3, spread @ values], [spread @ values, spread.sum() + 1e-3]])
-        step = np.linalg.solve(grid, [(toxic - p) @ values - 1e-3 * slope, (toxic - p).sum() - 1e-3 * offset])
+        step = np.linalg.solve(grid, [error @ values - 1e-3 * slope, error.sum() - 1e-3 * offset])
         slope, offset = slope + float(np.clip(step[0], -1, 1)), offset + float(np.clip(step[1], -2, 2))
     return max(slope, 1e-6), offset
 
@@ -107,8 +113,8 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     the significant toxic ones as word positions with end exclusive, and their
     excess. A null or empty text has the score of a text without any toxic word.
     Repeated rows score alike. Without labelled rows all scores are equal. The
-    driver gets two counts for each of 2 ** 20 word buckets, and two numbers for
-    each calibration row.
+    driver gets two counts for each of 2 ** 20 word buckets, and four numbers for
+    each calibration text.
     """
     spark = documents.sparkSession
     labelled = labelled.where("toxic is not null").select(F.col("text").cast("binary").alias("text"), "toxic")
@@ -124,11 +130,13 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame) -> DataFrame:
             yield pd.DataFrame({"best": [max((s for s, _, _ in best_segments(x)), default=0.0) for x in found],
                                 "n_words": [len(x) for x in found], "toxic": batch["toxic"]})
 
-    known = (labelled.orderBy(F.xxhash64("text")).limit(CALIBRATION_DOCUMENTS)
-             .mapInPandas(highest, "best double, n_words long, toxic int").toArrow().to_pandas())
+    # The filter looks at texts alone, so it reaches the table they come from; copies come back as one row.
+    share = F.lit(max(1, -(-labelled.count() // CALIBRATION_TEXTS)))
+    known = (labelled.where(F.pmod(F.xxhash64("text"), share) == 0).mapInPandas(highest, "best double, n_words long, toxic int")
+             .groupBy("best", "n_words", "toxic").agg(F.count("*").cast("double").alias("times")).toArrow().to_pandas())
     harmless = known[known["toxic"] == 0]
-    law = extreme_value_law(harmless["best"].to_numpy(), harmless["n_words"].to_numpy())
-    slope, offset = calibrate(excess(known["best"].to_numpy(), known["n_words"].to_numpy(), law), known["toxic"].to_numpy())
+    law = extreme_value_law(*(harmless[name].to_numpy() for name in ("best", "n_words", "times")))
+    slope, offset = calibrate(excess(known["best"].to_numpy(), known["n_words"].to_numpy(), law), known["toxic"].to_numpy(), known["times"].to_numpy())
     limit = -np.log(SIGNIFICANCE)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
