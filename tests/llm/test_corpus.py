@@ -225,10 +225,26 @@ def test_segments_match_the_recursive_definition():
         assert [g[1:] for g in got] == [w[1:] for w in want] and np.allclose([g[0] for g in got], [w[0] for w in want])
 
 
+def test_packed_words_come_back_in_order():
+    for text in [*ODD, " ".join(prose(9, 400))]:
+        text = (text or "").encode()
+        assert toxicity.unpacked_words(toxicity.packed_words(text)).tolist() == np.unique(toxicity.word_buckets(text)).tolist()
+
+
+def test_made_up_insults_are_told_from_harmless_texts(spark, texts):
+    # "grrk" and "blorg" are made up to stand for toxic words.
+    rows = [" ".join(prose(k, 60) + (["grrk", "blorg"] * 3 if k % 5 == 0 else []) + prose(k + 1000, 20)) for k in range(500)]
+    labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(400)] + [(401, None)], "doc_id long, toxic int")
+    got = {row.doc_id: row for row in toxicity.score_toxicity(texts([*rows, None, ""]), labels).collect()}
+    assert len(got) == 502 and all((got[k].score >= 0.5) == (k % 5 == 0) for k in range(400, 500))
+    assert all(60 <= passage.start < passage.end <= 67 for k in range(0, 500, 5) for passage in got[k].passages)
+    assert got[500].score == got[501].score < 0.5
+
+
 @pytest.mark.parametrize("operator", [
     similar.similar_documents, repeats.remove_repeats, fingerprints.compare_with_next, mixing.mix, lines.remove_repeated_chunks,
     rules.apply_rules, quality.score_quality, lambda docs: packing.pack(docs, packing.byte_pair_file()),
-    lambda docs: toxicity.score_toxicity(docs, docs.selectExpr("text", "0 as toxic"))])
+    lambda docs: toxicity.score_toxicity(docs, docs.selectExpr("doc_id", "0 as toxic"))])
 def test_empty_tables(spark, operator):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert operator(empty).count() == 0

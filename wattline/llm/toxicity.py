@@ -96,29 +96,50 @@ def calibrate(values: np.ndarray, toxic: np.ndarray, times: np.ndarray) -> tuple
     return max(slope, 1e-6), offset
 
 
+def packed_words(text: bytes | None) -> bytes:
+    """The distinct word buckets of a text, as steps from one to the next, lowest bytes first.
+
+    Most steps are small, so the higher bytes are runs of zeros that shuffles compress away.
+    """
+    steps = np.diff(np.unique(word_buckets(text)), prepend=0).astype("<u4")
+    return steps.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked_words(packed: bytes) -> np.ndarray:
+    steps = np.frombuffer(packed, dtype=np.uint8).reshape(4, -1).T.copy().view("<u4")
+    return np.cumsum(steps, dtype=np.int64)
+
+
+def _pack_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "words": [packed_words(text) for text in batch["text"]]})
+
+
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts = np.zeros((2, BUCKETS), dtype=np.int64)
     for batch in batches:
-        for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-            counts[int(toxic)] += np.bincount(np.unique(word_buckets(text)), minlength=BUCKETS)
+        for words, toxic in zip(batch["words"], batch["toxic"], strict=True):
+            counts[int(toxic), unpacked_words(words)] += 1
     seen = np.flatnonzero(counts.any(axis=0))
     yield pd.DataFrame({"bucket": seen, "toxic": counts[1, seen], "other": counts[0, seen]})
 
 
-def score_toxicity(documents: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Score all ``documents(doc_id, text)``, learning from ``labelled(text, toxic)``.
+def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score all ``documents(doc_id, text)``, learning from those that ``labels(doc_id, toxic)`` names.
 
-    Other columns are ignored. Labelled rows with a null ``toxic`` are left out.
+    Other columns are ignored. Labels with a null ``toxic`` are left out.
     Returns one row per document: ``doc_id``, ``score`` (0 to 1) and ``passages``,
     the significant toxic ones as word positions with end exclusive, and their
     excess. A null or empty text has the score of a text without any toxic word.
-    Repeated rows score alike. Without labelled rows all scores are equal. The
+    Repeated rows score alike. Without labels all scores are equal. The
     driver gets two counts for each of 2 ** 20 word buckets, and four numbers for
     each calibration text.
     """
     spark = documents.sparkSession
-    labelled = labelled.where("toxic is not null").select(F.col("text").cast("binary").alias("text"), "toxic")
-    rows = (labelled.mapInPandas(_count_words, "bucket int, toxic long, other long")
+    documents = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    # Labels grow with the corpus, so they are never broadcast.
+    labels = labels.where("toxic is not null").select("doc_id", "toxic").hint("merge")
+    rows = (documents.mapInPandas(_pack_words, "doc_id long, words binary").join(labels, "doc_id").select("words", "toxic").mapInPandas(_count_words, "bucket int, toxic long, other long")
             .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).toArrow())
     counts = np.zeros((2, BUCKETS))
     counts[:, rows["bucket"].to_numpy()] = rows["toxic"].to_numpy(), rows["other"].to_numpy()
@@ -130,9 +151,9 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame) -> DataFrame:
             yield pd.DataFrame({"best": [max((s for s, _, _ in best_segments(x)), default=0.0) for x in found],
                                 "n_words": [len(x) for x in found], "toxic": batch["toxic"]})
 
-    # The filter looks at texts alone, so it reaches the table they come from; copies come back as one row.
-    share = F.lit(max(1, -(-labelled.count() // CALIBRATION_TEXTS)))
-    known = (labelled.where(F.pmod(F.xxhash64("text"), share) == 0).mapInPandas(highest, "best double, n_words long, toxic int")
+    share = F.lit(max(1, -(-labels.count() // CALIBRATION_TEXTS)))
+    chosen = documents.where(F.pmod(F.xxhash64("text"), share) == 0).join(labels, "doc_id")  # copies come back as one row
+    known = (chosen.select("text", "toxic").mapInPandas(highest, "best double, n_words long, toxic int")
              .groupBy("best", "n_words", "toxic").agg(F.count("*").cast("double").alias("times")).toArrow().to_pandas())
     harmless = known[known["toxic"] == 0]
     law = extreme_value_law(*(harmless[name].to_numpy() for name in ("best", "n_words", "times")))
@@ -151,7 +172,7 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame) -> DataFrame:
                                  for (_, start, end), x in zip(segments, above, strict=False) if x >= limit])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": results, "passages": passages})
 
-    return documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
+    return documents.mapInPandas(
         score, "doc_id long, score double, passages array<struct<start: long, end: long, excess: double>>")
 
 
@@ -160,5 +181,5 @@ def score_toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = score_toxicity(documents, documents.join(labels, "doc_id"))
+    scored = score_toxicity(documents, labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
