@@ -170,19 +170,22 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
         F.first("n_shingles").alias("size"), *(F.first(c).alias(c) for c in PARITY))
 
     entry = "token long, key long, size int, place int"
-    every = documents.select("text").mapInPandas(rarest, entry).select("token", F.shiftright("key", 32).cast("int").alias("part"))
-    several = tables.save(every.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    every = documents.select("text").mapInPandas(rarest, entry).select("token", "key")
+    several = tables.save(every.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"))
                           .where("low < high").select("token"))
     wanted = spark.sparkContext.broadcast(bit_table(several, F.col("token")))
     entries = documents.select("text").mapInPandas(lambda batches: rarest(batches, wanted), entry)
     opened = tables.save(entries.join(several, "token").distinct().withColumn("group", F.col("key")))
+    wanted.destroy()
+    order.destroy()
     tables.drop(several)
 
     def reachable(size_a: str, place_a: str, size_b: str, place_b: str) -> F.Column:
         """Whether two sets that first meet at these places can still overlap enough."""
         return F.expr(f"least({size_a} - {place_a}, {size_b} - {place_b}) * {100 + percent} >= ({size_a} + {size_b}) * {percent}")
 
-    def texts_of(pairs: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs that are linked, as a saved table; what was needed to find them is released."""
         wanted = tables.save(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(nodes, "key"))
         held = spark.sparkContext.broadcast(bit_table(wanted, F.col("doc_id")))
 
@@ -190,7 +193,11 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
             for batch in batches:
                 yield batch[may_hold(held.value, batch["doc_id"].to_numpy())]
 
-        return documents.mapInPandas(possible, documents.schema).join(wanted, "doc_id").select("key", "text").dropDuplicates(["key"])
+        texts = documents.mapInPandas(possible, documents.schema).join(wanted, "doc_id").select("key", "text").dropDuplicates(["key"])
+        found = tables.save(linked_pairs(pairs, texts, percent))
+        held.destroy()
+        tables.drop(wanted)
+        return found
 
     apart = " + ".join(f"bit_count(l.{c} ^ r.{c})" for c in PARITY)
     may_link = F.expr(f"(l.size + r.size - ({apart})) * {100 + percent} >= 2 * (l.size + r.size) * {percent}")
@@ -209,7 +216,7 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
         proposed = tables.save(offers.select("key", F.explode(F.array("low", "high")).alias("lead"))
                                .select(F.least("lead", "key").alias("a"), F.greatest("lead", "key").alias("b")).distinct()
                                .join(tested, ["a", "b"], "left_anti"))
-        found = tables.save(linked_pairs(proposed, texts_of(proposed), percent))
+        found = linked(proposed)
         links, tested = links.union(found), tested.union(proposed)
         groups = components(links).select(F.col("node").alias("key"), F.col("component").alias("joined"))
         matrix = opened.join(groups, "key", "left").withColumn("group", F.coalesce("joined", "key")).drop("joined")
@@ -227,7 +234,7 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
               .select(F.col("l.key").alias("a"), F.col("r.key").alias("b")).distinct()
               .join(tested, ["a", "b"], "left_anti"))
     tables.drop(opened)
-    links = links.union(tables.save(linked_pairs(across, texts_of(across), percent)))
+    links = links.union(linked(across))
 
     named = (components(links).select(F.col("node").alias("key"), "component")
              .join(nodes, "key", "right"))
