@@ -6,15 +6,15 @@ least ``percent`` / 100. The join finds every such link that matters for the
 classes of linked documents, without comparing all pairs:
 
 1. Equal sets are one node, however many documents have them.
-2. Nodes are partitioned into groups of similar documents: each rare shingle
-   proposes one leader, and documents really linked to a leader join its group.
-   This repeats, with other leaders, while opening the groups would cost much
-   more than the input has rows, so crowds of near copies are never paired up.
-3. A token-group matrix keeps, for each shingle, the groups whose token union
-   has it. A document can only be linked into a group whose union overlaps its
-   own rarest shingles, so only shingles found in several groups are opened,
-   and only documents of different groups are then compared. Places, sizes and
-   parity bits bound each overlap before any text is fetched.
+2. Nodes are partitioned into groups of similar documents. Nodes whose least
+   shingles agree (a minhash) propose links, each group offers its likeliest
+   one, and those that hold on the whole sets join groups. After a few such
+   rounds a crowd of near copies is one group and its members needn't be paired.
+3. A token-group matrix keeps, for each rare shingle, one entry per group: the
+   union over its members, with bounds on how far any of them can overlap.
+   Only groups that can still hold a link to another group under a shingle are
+   opened there, and only their documents are compared across groups. Places,
+   sizes and parity bits bound each overlap before any text is fetched.
 
 The order "rarest first" comes from a sketch of fixed size. Any order gives the
 same links; a good one gives fewer comparisons.
@@ -24,12 +24,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import count
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm.cells import bit_table, may_hold
@@ -45,12 +45,14 @@ SKETCH_BITS = 20
 COMMON_IN_TASK = 3
 PARITY_LONGS = 8
 PARITY = [f"parity_{k}" for k in range(PARITY_LONGS)]
-#: Leaders that a crowd of similar documents can choose from in each round of grouping.
-LEADERS = 32
-#: Groups are opened once that takes at most so many comparisons for each entry of the matrix.
-PAIRS_PER_ENTRY = 2
-#: They are also opened when a round finds fewer than one link for so many entries.
-FEW_LINKS = 1000
+#: Least shingles that describe a set: the first one after each of so many even steps through all hashes.
+MARKS = 8
+#: A proposed link is worth a look at the texts if at least so many marks agree.
+ALIKE = 4
+#: Each round links every group to the most similar one it finds.
+ROUNDS = 3
+#: A mark that more than one of so many nodes share is joined by broadcast; there are at most MARKS times as many.
+CROWDED = 1000
 
 
 def shingles(text: bytes | None) -> np.ndarray:
@@ -76,6 +78,12 @@ def parity_bits(tokens: np.ndarray) -> np.ndarray:
     return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
 
 
+def marks(tokens: np.ndarray) -> np.ndarray:
+    """Least token in each of MARKS equal ranges, or the next one; similar sets agree in most of them."""
+    steps = np.arange(MARKS, dtype=np.uint64) << np.uint64(64 - MARKS.bit_length() + 1)
+    return tokens[np.searchsorted(tokens, steps) % len(tokens)] if len(tokens) else tokens
+
+
 def _common_buckets(tallies: DataFrame) -> np.ndarray:
     """For each bucket of shingle hashes, the size class of its commonest shingles (0: rare).
 
@@ -89,15 +97,8 @@ def _common_buckets(tallies: DataFrame) -> np.ndarray:
     return classes
 
 
-def _comparisons(matrix: DataFrame) -> float:
-    """How many pairs of documents from different groups meet in a shingle of ``matrix``."""
-    counts = matrix.groupBy("token", "group").agg(F.count("*").cast("double").alias("n"))
-    met = counts.groupBy("token").agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"))
-    return met.agg(F.coalesce(F.sum("pairs"), F.lit(0.0))).first()[0] / 2
-
-
 def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole shingle sets are similar enough, checked on ``texts(key, text)``."""
+    """The pairs ``a, b`` whose whole shingle sets are similar enough, checked on ``texts(doc_id, text)``."""
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, left = None, None
@@ -111,11 +112,32 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 good.append(100 * both >= percent * (len(left) + len(right) - both))
             yield batch.loc[good, ["a", "b"]]
 
-    one = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
-    two = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
+    one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return pairs.join(two, "b").join(one, "a").select("a", "text_a", "b", "text_b").mapInPandas(check, "a long, b long")
 
 
+def proposals(nodes: DataFrame, turn: int, may_link: Column) -> DataFrame:
+    """The likeliest link ``a, b`` from each group of ``nodes`` to another group.
+
+    In every crowd of nodes that share a mark, one node leads, another one in each turn. A group's
+    offer is the pair of a member and a leader in which most marks agree.
+    """
+    spots = nodes.select("node", "group", F.explode(F.array_distinct("marks")).alias("mark"))
+    chosen = F.min(F.struct(F.xxhash64("node", "mark", F.lit(turn)).alias("rank"), "node")).alias("chosen")
+    heads = (spots.groupBy("mark").agg(chosen, F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low < high").select("mark", "n", F.col("chosen.node").alias("lead"))
+             .join(nodes.select(F.col("node").alias("lead"), F.col("group").alias("lead_group")), "lead"))
+    crowded = heads.where(F.col("n") * CROWDED > nodes.count())
+    rest = spots.join(F.broadcast(crowded.select("mark")), "mark", "left_anti")
+    offers = spots.join(F.broadcast(crowded), "mark").unionByName(rest.join(heads, "mark"))
+    offers = offers.where("group != lead_group").select("node", "lead").distinct()
+    alike = F.size(F.filter(F.arrays_zip(F.col("l.marks").alias("x"), F.col("r.marks").alias("y")), lambda both: both["x"] == both["y"]))
+    return (offers.join(nodes.alias("l"), "node").join(nodes.alias("r"), F.col("lead") == F.col("r.node")).where(may_link)
+            .select(F.col("l.group").alias("group"), F.struct(alike.alias("alike"), F.col("lead").alias("a"), F.col("l.node").alias("b")).alias("offer"))
+            .groupBy("group").agg(F.max("offer").alias("offer")).where(F.col("offer.alike") >= ALIKE).select("offer.a", "offer.b"))
+
+
 def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Classes of documents linked by similar shingle sets, directly or through others.
 
@@ -138,7 +160,7 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
             # The tally of a whole batch stands in its first row.
             rest = [None] * (len(batch) - 1)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
-                                "key": [set_key(s) for s in sets], **dict(zip(PARITY, bits.T, strict=True)),
+                                "key": [set_key(s) for s in sets], "marks": [signed(marks(s)) for s in sets], **dict(zip(PARITY, bits.T, strict=True)),
                                 "common": [signed(values[often]), *rest][:len(batch)], "times": [times[often], *rest][:len(batch)]})
 
     def rarest(batches: Iterator[pd.DataFrame], wanted: Broadcast | None = None) -> Iterator[pd.DataFrame]:
@@ -163,84 +185,68 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
                                     "size": np.concatenate(sizes), "place": np.concatenate(places)})
 
     members = tables.save(documents.mapInPandas(describe, ", ".join([
-        "doc_id long, n_shingles long, key long", *(f"{c} long" for c in PARITY), "common array<long>, times array<long>"])))
+        "doc_id long, n_shingles long, key long, marks array<long>", *(f"{c} long" for c in PARITY), "common array<long>, times array<long>"])))
     order = spark.sparkContext.broadcast(_common_buckets(members))
-    nodes = members.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    parities = members.where("n_shingles > 0").groupBy("key").agg(
-        F.first("n_shingles").alias("size"), *(F.first(c).alias(c) for c in PARITY))
-
-    entry = "token long, key long, size int, place int"
-    every = documents.select("text").mapInPandas(rarest, entry).select("token", "key")
-    several = tables.save(every.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-                          .where("low < high").select("token"))
-    wanted = spark.sparkContext.broadcast(bit_table(several, F.col("token")))
-    entries = documents.select("text").mapInPandas(lambda batches: rarest(batches, wanted), entry)
-    opened = tables.save(entries.join(several, "token").distinct().withColumn("group", F.col("key")))
-    wanted.destroy()
-    order.destroy()
-    tables.drop(several)
-
-    def reachable(size_a: str, place_a: str, size_b: str, place_b: str) -> F.Column:
-        """Whether two sets that first meet at these places can still overlap enough."""
-        return F.expr(f"least({size_a} - {place_a}, {size_b} - {place_b}) * {100 + percent} >= ({size_a} + {size_b}) * {percent}")
+    nodes = tables.save(members.where("n_shingles > 0").groupBy("key").agg(
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("marks").alias("marks"),
+        *(F.first(c).alias(c) for c in PARITY)))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs that are linked, as a saved table; what was needed to find them is released."""
-        wanted = tables.save(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(nodes, "key"))
-        held = spark.sparkContext.broadcast(bit_table(wanted, F.col("doc_id")))
+        pairs = tables.save(pairs)
+        held = spark.sparkContext.broadcast(bit_table(pairs.select(F.explode(F.array("a", "b")).alias("node")), F.col("node")))
 
         def possible(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 yield batch[may_hold(held.value, batch["doc_id"].to_numpy())]
 
-        texts = documents.mapInPandas(possible, documents.schema).join(wanted, "doc_id").select("key", "text").dropDuplicates(["key"])
+        texts = documents.mapInPandas(possible, documents.schema).dropDuplicates(["doc_id"])
         found = tables.save(linked_pairs(pairs, texts, percent))
         held.destroy()
-        tables.drop(wanted)
+        tables.drop(pairs)
         return found
 
+    def grouped(links: DataFrame) -> DataFrame:
+        """All nodes with the group that ``links`` put them in."""
+        joined = components(links).withColumnRenamed("component", "group")
+        return tables.save(nodes.join(joined, "node", "left").withColumn("group", F.coalesce("group", "node")))
+
     apart = " + ".join(f"bit_count(l.{c} ^ r.{c})" for c in PARITY)
     may_link = F.expr(f"(l.size + r.size - ({apart})) * {100 + percent} >= 2 * (l.size + r.size) * {percent}")
 
-    links = tested = spark.createDataFrame([], "a long, b long")
-    for turn in count():
-        if _comparisons(opened) <= PAIRS_PER_ENTRY * opened.count():
-            break
-        lead = F.struct(F.xxhash64("key", F.pmod("token", F.lit(LEADERS)), F.lit(turn)).alias("rank"), "key", "group", "size", "place")
-        offers = (opened.join(opened.groupBy("token").agg(F.min(lead).alias("lead")), "token")
-                  .where("group != lead.group").where(reachable("size", "place", "lead.size", "lead.place"))
-                  .select("key", F.col("lead.key").alias("lead")).distinct())
-        offers = (offers.join(parities.alias("l"), F.col("lead") == F.col("l.key"))
-                  .join(parities.alias("r"), offers["key"] == F.col("r.key")).where(may_link)
-                  .groupBy(offers["key"]).agg(F.min("lead").alias("low"), F.max("lead").alias("high")))
-        proposed = tables.save(offers.select("key", F.explode(F.array("low", "high")).alias("lead"))
-                               .select(F.least("lead", "key").alias("a"), F.greatest("lead", "key").alias("b")).distinct()
-                               .join(tested, ["a", "b"], "left_anti"))
-        found = linked(proposed)
-        links, tested = links.union(found), tested.union(proposed)
-        groups = components(links).select(F.col("node").alias("key"), F.col("component").alias("joined"))
-        matrix = opened.join(groups, "key", "left").withColumn("group", F.coalesce("joined", "key")).drop("joined")
-        wide = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        before, opened = opened, tables.save(matrix.join(wide.select("token"), "token"))
-        tables.drop(before)
-        if found.count() * FEW_LINKS < opened.count():
-            break
-
-    sides = opened.join(parities.drop("size"), "key")
+    groups, found = nodes.withColumn("group", F.col("node")), []
+    for turn in range(ROUNDS):
+        found.append(linked(proposals(groups, turn, may_link)))
+        groups = grouped(reduce(DataFrame.union, found))
+
+    entry = "token long, key long, size int, place int"
+    every = documents.select("text").mapInPandas(rarest, entry).select("token", "key")
+    several = tables.save(every.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+                          .where("low < high").select("token"))
+    wanted = spark.sparkContext.broadcast(bit_table(several, F.col("token")))
+    entries = documents.select("text").mapInPandas(lambda batches: rarest(batches, wanted), entry)
+    opened = tables.save(entries.join(several, "token").distinct().join(groups.select("key", "node", "group"), "key").drop("key"))
+    wanted.destroy()
+    order.destroy()
+    tables.drop(several)
+
+    def reachable(room_a: str, size_a: str, room_b: str, size_b: str) -> Column:
+        """Whether sets of these sizes can be linked if so many shingles are left from the first common one on."""
+        return F.expr(f"least({room_a}, {room_b}) * {100 + percent} >= ({size_a} + {size_b}) * {percent}")
+
+    matrix = opened.groupBy("token", "group").agg(F.max(F.col("size") - F.col("place")).alias("room"), F.min("size").alias("size"))
+    mine, other = matrix.alias("l"), matrix.alias("r")
+    qualifying = (mine.join(other, (F.col("l.token") == F.col("r.token")) & (F.col("l.group") != F.col("r.group"))
+                            & reachable("l.room", "l.size", "r.room", "r.size")).select("l.token", "l.group").distinct())
+    sides = opened.join(qualifying, ["token", "group"]).join(groups.select("node", *PARITY), "node")
     left, right = sides.alias("l"), sides.alias("r")
-    across = tables.save(left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l.key") < F.col("r.key"))
-                        & (F.col("l.group") != F.col("r.group"))
-                        & reachable("l.size", "l.place", "r.size", "r.place") & may_link)
-              .select(F.col("l.key").alias("a"), F.col("r.key").alias("b")).distinct()
-              .join(tested, ["a", "b"], "left_anti"))
+    across = (left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l.group") < F.col("r.group"))
+                        & reachable("l.size - l.place", "l.size", "r.size - r.place", "r.size") & may_link)
+              .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct())
+    found.append(linked(across))
     tables.drop(opened)
-    links = links.union(linked(across))
 
-    named = (components(links).select(F.col("node").alias("key"), "component")
-             .join(nodes, "key", "right"))
-    named = named.select("key", "doc_id", F.coalesce("component", "key").alias("component"))
-    lowest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = named.join(lowest, "component").select("key", "component_id")
+    classes = grouped(reduce(DataFrame.union, found)).select("key", F.col("group").alias("component_id"))
     return members.join(classes, "key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
         .alias("component_id"))
