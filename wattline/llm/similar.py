@@ -8,7 +8,7 @@ classes of linked documents, without comparing all pairs:
 1. Equal sets are one node, however many documents have them.
 2. Nodes are partitioned into groups of similar documents. Nodes whose least
    shingles agree (a minhash) propose links, each group offers its likeliest
-   one, and those that hold on the whole sets join groups. After a few such
+   one, and those that hold on the whole sets join groups. After two such
    rounds a crowd of near copies is one group and its members needn't be paired.
 3. A token-group matrix keeps, for each rare shingle, one entry per group: the
    union over its members, with bounds on how far any of them can overlap.
@@ -28,7 +28,6 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +49,7 @@ MARKS = 8
 #: A proposed link is worth a look at the texts if at least so many marks agree.
 ALIKE = 4
 #: Each round links every group to the most similar one it finds.
-ROUNDS = 3
+ROUNDS = 2
 #: A mark that more than one of so many nodes share is joined by broadcast; there are at most MARKS times as many.
 CROWDED = 1000
 
@@ -163,7 +162,7 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
                                 "key": [set_key(s) for s in sets], "marks": [signed(marks(s)) for s in sets], **dict(zip(PARITY, bits.T, strict=True)),
                                 "common": [signed(values[often]), *rest][:len(batch)], "times": [times[often], *rest][:len(batch)]})
 
-    def rarest(batches: Iterator[pd.DataFrame], wanted: Broadcast | None = None) -> Iterator[pd.DataFrame]:
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             tokens, keys, sizes, places = [], [], [], []
             for text in batch["text"]:
@@ -172,14 +171,10 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
                     continue
                 needed = math.ceil(len(found) * percent / 100)
                 first = np.argsort(order.value[found >> shift], kind="stable")[:len(found) - needed + 1]
-                rare, place = signed(found[first]), np.arange(len(first))
-                if wanted:
-                    place = np.flatnonzero(may_hold(wanted.value, rare))
-                    rare = rare[place]
-                tokens.append(rare)
-                keys.append(np.full(len(rare), set_key(found)))
-                sizes.append(np.full(len(rare), len(found)))
-                places.append(place)
+                tokens.append(signed(found[first]))
+                keys.append(np.full(len(first), set_key(found)))
+                sizes.append(np.full(len(first), len(found)))
+                places.append(np.arange(len(first)))
             if tokens:
                 yield pd.DataFrame({"token": np.concatenate(tokens), "key": np.concatenate(keys),
                                     "size": np.concatenate(sizes), "place": np.concatenate(places)})
@@ -219,16 +214,20 @@ def similar_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame
         found.append(linked(proposals(groups, turn, may_link)))
         groups = grouped(reduce(DataFrame.union, found))
 
-    entry = "token long, key long, size int, place int"
-    every = documents.select("text").mapInPandas(rarest, entry).select("token", "key")
-    several = tables.save(every.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    entries = tables.save(documents.select("text").mapInPandas(rarest, "token long, key long, size int, place int"))
+    order.destroy()
+    several = tables.save(entries.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"))
                           .where("low < high").select("token"))
     wanted = spark.sparkContext.broadcast(bit_table(several, F.col("token")))
-    entries = documents.select("text").mapInPandas(lambda batches: rarest(batches, wanted), entry)
-    opened = tables.save(entries.join(several, "token").distinct().join(groups.select("key", "node", "group"), "key").drop("key"))
+
+    def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[may_hold(wanted.value, batch["token"].to_numpy())]
+
+    opened = tables.save(entries.mapInPandas(shared, entries.schema).join(several, "token").distinct()
+                         .join(groups.select("key", "node", "group"), "key").drop("key"))
     wanted.destroy()
-    order.destroy()
-    tables.drop(several)
+    tables.drop(entries, several)
 
     def reachable(room_a: str, size_a: str, room_b: str, size_b: str) -> Column:
         """Whether sets of these sizes can be linked if so many shingles are left from the first common one on."""
