@@ -18,6 +18,8 @@ SHARES = ["word_length", "symbols", "dup_lines", "repeats"]
 #: Added to each variance, in the units of the transformed shares: differences this small are never odd.
 FLOOR = [0.15 ** 2, 0.1 ** 2, 0.15 ** 2, 0.1 ** 2]
 CENTRAL = 0.75
+#: The central three quarters of normal data in four dimensions vary this much less than all of it.
+CONSISTENT = 1.486
 STEPS = 3
 #: Squared distance that one clean text in a million exceeds (chi-squared, 4 degrees of freedom).
 LIMIT = 33.4
@@ -84,7 +86,7 @@ def robust_distances(rows: DataFrame, members: DataFrame) -> DataFrame:
         edge = measured.groupBy("group").agg(F.percentile_approx("distance", CENTRAL).alias("edge"))
         sums = measured.join(edge, "group").where("distance <= edge").groupBy("group").agg(
             *(F.avg(name).alias(f"m{i}") for i, name in enumerate(SHARES)),
-            *((F.covar_pop(a, SHARES[j]) + (FLOOR[i] if i == j else 0.0)).alias(f"c{i}{j}") for i, a in enumerate(SHARES) for j in range(i + 1)))
+            *((CONSISTENT * F.covar_pop(a, SHARES[j]) + (FLOOR[i] if i == j else 0.0)).alias(f"c{i}{j}") for i, a in enumerate(SHARES) for j in range(i + 1)))
         model = sums.checkpoint()
     raise AssertionError
 
