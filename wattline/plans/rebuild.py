@@ -23,20 +23,18 @@ def rebuild(messages: DataFrame, capacity: DataFrame, table: str, quarantine: st
     Typed readings go straight into the load, with every measure that their format carries. The last message of each
     key wins. All other messages go to the quarantine with a reason.
     """
-    checked = raw.checked(messages).persist()
-    typed = raw.typed_readings(checked.where("reason is null"))
-    readings = metrics.phase_normalize(typed).withColumn("timestamp_ms", F.unix_millis("timestamp"))
-    measured = unmeasurable(serving.measured(readings, capacity)).persist()
+    readings = metrics.phase_normalize(raw.typed_messages(messages)).withColumn("timestamp_ms", F.unix_millis("timestamp"))
+    measured = unmeasurable(serving.measured(readings, capacity))
+    measured = measured.withColumn("reason", F.coalesce("reason", "reject_reason")).drop("reject_reason")
+    # Messages keep their text until it is known which are rejected, so none has to be looked up again.
+    measured = measured.withColumn("data", F.when(F.col("reason").isNotNull(), F.col("data"))).persist()
     try:
-        reasons = measured.where("reject_reason is not null").select("seq", F.col("reject_reason").alias("reason"))
-        unusable = checked.drop("reason").join(reasons, "seq")
-        store_rejected(rejected_messages(checked).unionByName(rejected_messages(unusable)), quarantine, "all")
-        rows = serving.keep_last(measured.where("reject_reason is null"), order=("seq",))
+        store_rejected(rejected_messages(measured), quarantine, "all")
+        rows = serving.keep_last(measured.where("reason is null").drop("reason", *raw.MESSAGE_COLUMNS), order=("seq",))
         empty = messages.sparkSession.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in SERVING_TYPES.items()))
         change_rows(empty, table, added=rows)
     finally:
         measured.unpersist()
-        checked.unpersist()
     return current_rows(empty, table)
 
 
