@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import base64
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from wattline.functions.timeops import epoch_ms_to_wall, epoch_number_to_micros
 from wattline.operators.payload import json_value
-from wattline.operators.records import flattened
+from wattline.operators.records import flattened, portions
 from wattline.sources.sinks import lake_append
 
 
@@ -37,3 +38,12 @@ def test_second_batch_of_a_date_is_appended(spark, tmp_path):
     for batch, value in (("one", 1.0), ("two", 2.0), ("two", 2.0)):
         lake_append(spark.createDataFrame([("20260101", value)], "date_extracted string, frequency double"), path, "two_batches", batch)
     assert sorted(row.frequency for row in spark.table("two_batches").collect()) == [1.0, 2.0]
+
+
+def test_messages_are_flattened_in_small_portions():
+    texts = pd.Series([None, "a" * 60, "b" * 60, "", "c" * 500, "d", None, *["e" * 30] * 20])
+    parts = list(portions(texts, 100))
+    assert pd.concat(parts).tolist() == texts.tolist()
+    assert all(part.iloc[1:].dropna().str.len().sum() < 100 for part in parts if len(part) > 1 and part.iloc[0] is not None)
+    assert len(parts) > 5
+    assert [len(part) for part in portions(pd.Series([None, None], dtype=object), 100)] == [2]
