@@ -10,6 +10,7 @@ import re
 import duckdb
 
 from wattline.plans import raw
+from wattline.session import fresh_dir
 from wattline.streaming import raw_ingest, serving_load
 
 NUMBER = re.compile(r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity|nan))\s*$")
@@ -144,6 +145,17 @@ def test_stream_serving_load(spark, folder):
         assert got[key][6] == key[1].date() and got[key][7] == key[1].month
 
 
+def test_raw_ingest_caches_typed_rows_only(spark, folder, monkeypatch):
+    frame, cached = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: cached.append(self) or persist(self, *level))
+    raw_ingest.ingest_batch(raw.messages(spark, folder), 0, fresh_dir(spark, "ingest-test"))
+    for rows in cached:
+        assert not [name for name, kind in rows.dtypes if kind.startswith(("array", "map", "variant"))]
+        assert rows.where("reason is null and data is not null").isEmpty()
+    assert cached
+
+
 def test_stream_raw_ingest_matches_batch(spark, folder):
     streamed = raw_ingest.stream_raw_ingest_job(spark, folder)
     batch = raw.typed_readings(raw.checked(raw.messages(spark, folder)).where("reason IS NULL"))

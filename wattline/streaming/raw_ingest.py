@@ -1,7 +1,8 @@
 """Raw device messages -> typed lake, parsed stream and quarantine.
 
-Each micro-batch is decoded, flattened and classified once (persisted for
-its three outputs): accepted readings are appended to the lake table,
+Each micro-batch is decoded, classified and typed once, and persisted for
+its three outputs without the leaves of the messages and with the text of
+rejected ones only. Accepted readings are appended to the lake table,
 partitioned by extraction date, and published as column-oriented JSON keyed
 by gateway serial; every other message goes to the quarantine with its
 reason and raw payload, also when a batch has no valid message. Outputs are
@@ -30,17 +31,17 @@ LAKE_OUTPUT = ("seq", "format", "gateway_serial", "timestamp", "line_to_neutral_
 
 def ingest_batch(batch: DataFrame, batch_id: int, out: str, run_time: dt.datetime | None = None) -> None:
     """Write one micro-batch's lake rows, published readings and quarantine."""
-    checked = raw.checked(batch).persist()
-    typed = raw.typed_readings(checked.where(F.col("reason").isNull())).persist()
+    messages = raw.typed_messages(batch)
+    messages = messages.withColumn("data", F.when(F.col("reason").isNotNull(), F.col("data"))).persist()
+    typed = messages.where("reason is null").drop("reason", *raw.MESSAGE_COLUMNS)
     try:
         stamped = ingest_stamp(typed, run_time or batch_time(batch.sparkSession, join(out, "runs"), batch_id))
         write_batch(stamped, join(out, "lake"), batch_id, ("date_extracted",))
         published = parsed_publish(typed.drop("seq", "format", "date"))
         write_batch(published, join(out, "parsed"), batch_id)
-        store_rejected(rejected_messages(checked), join(out, "quarantine"), batch_id)
+        store_rejected(rejected_messages(messages), join(out, "quarantine"), batch_id)
     finally:
-        typed.unpersist()
-        checked.unpersist()
+        messages.unpersist()
 
 
 def stream_raw_ingest(spark: SparkSession, folder: str, out: str) -> None:
