@@ -91,6 +91,17 @@ def test_fingerprints_follow_the_edit(texts):
     assert got[3].fingerprint == got[4].fingerprint
 
 
+def test_digests_take_no_more_space_than_their_bytes(texts, monkeypatch):
+    rows = texts(["one two three", "two three four", None])
+    frame, saved = type(rows), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *eager: saved.append(dict(self.dtypes)) or checkpoint(self, *eager))
+    got = fingerprints.compare_with_next(rows)
+    for name in ("edited_sha256", "fingerprint", "edited_fingerprint"):
+        assert dict(got.dtypes)[name] == "string" and [kinds[name] for kinds in saved] == ["binary"]
+    assert {len(row.edited_sha256) for row in got.collect()} == {64}
+
+
 def test_fingerprints_of_very_long_texts_follow_the_edit():
     band = np.ones(fingerprints.BUCKETS, dtype=bool)
     words = [f"w{k}" for k in range(450_000)]

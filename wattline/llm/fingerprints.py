@@ -101,21 +101,22 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     band = spark.sparkContext.broadcast(in_band(documents))
-    result = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    # Digests stay bytes until the end: as text they would take twice the space in the checkpoint.
+    result = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
               "near_edited double, near_next double")
 
     def compared(doc_id: int, text: str, own: bytes, after: str, after_own: bytes) -> tuple:
         half = len(text) // 2
         edited = (text[:len(text) - half] + after[:half]).encode()
         changed = fingerprint(edited, band.value)
-        return (doc_id, len(text), hashlib.sha256(edited).hexdigest(), own.hex(), changed.hex(),
+        return (doc_id, len(text), hashlib.sha256(edited).digest(), own, changed,
                 likeness(own, changed), likeness(own, after_own))
 
     columns = [field.split()[0] for field in result.split(", ")]
 
     def edge(part: int, side: int, doc_id: int, text: str) -> tuple:
         """The first (side 0) or last (side 1) text of a partition, to be matched with its neighbour later."""
-        return doc_id, 0, "", "", "", 0.0, 0.0, part, side, text
+        return doc_id, 0, b"", b"", b"", 0.0, 0.0, part, side, text
 
     def within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, part = None, TaskContext.get().partitionId()
@@ -145,7 +146,9 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     start = edges.orderBy("part", "edge").limit(1).select(F.col("text").alias("start"))
     met = (edges.withColumn("after", F.lead("text").over(follow)).where("edge = 1").join(F.broadcast(start))
            .select("doc_id", "text", F.coalesce("after", "start").alias("after")))
-    return done.where("edge < 0").select(columns).union(met.mapInPandas(across, result))
+    digests = ("edited_sha256", "fingerprint", "edited_fingerprint")
+    return (done.where("edge < 0").select(columns).union(met.mapInPandas(across, result))
+            .withColumns({name: F.lower(F.hex(name)) for name in digests}))
 
 
 def compare_with_next_job(spark: SparkSession, folder: str) -> DataFrame:
